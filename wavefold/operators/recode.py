@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavefold import config
@@ -11,20 +11,18 @@ from wavefold import config
 def promote_answer(long: DataFrame, wave: int = config.STUDENT_WAVE,
                    source: tuple[str, str] = config.STUDENT_SOURCE,
                    target: tuple[str, str] = config.STUDENT_TARGET,
-                   respondent: tuple[str, ...] = ("surveyed_in", "response_uid")) -> DataFrame:
-    """Rewrites `source` answers of `wave` as `target` for respondents without a
-    `target` question row of that wave.
+                   flag: str = "_promote") -> DataFrame:
+    """Rewrites the `source` answer of `wave` as `target` on rows whose respondent
+    has no `target` question answer.
 
-    The "has a title" test is a window over each respondent's rows; rows arrive
-    clustered by respondent after the id join, so it adds no shuffle.
+    `flag` marks, per respondent, that the rewrite applies; it is computed on
+    the wide export row (see `Survey.student_flags`), so the rewrite is a
+    narrow projection.
     """
     sq, sa = source
     tq, ta = target
-    qi, resp, w = F.col("question_index"), F.col("response"), F.col("surveyed_in")
-    has_target = F.max(F.when((w == wave) & (qi == tq), F.lit(1)).otherwise(F.lit(0))).over(
-        Window.partitionBy(*respondent))
-    is_source = (w == wave) & (qi == sq) & (resp == sa)
-    promote = is_source & (has_target == 0)
+    qi, resp = F.col("question_index"), F.col("response")
+    promote = (F.col("surveyed_in") == wave) & (qi == sq) & (resp == sa) & F.col(flag)
     return long.withColumns({
         "question_index": F.when(promote, F.lit(tq)).otherwise(qi),
         "response": F.when(promote, F.lit(ta)).otherwise(resp),

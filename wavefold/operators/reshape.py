@@ -1,8 +1,8 @@
 """Wide exports to long answers, and dense respondent ids.
 
 The unpivot is narrow and drops unanswered cells in the same stage, so only
-answers reach a shuffle. It runs over groups of at most `UNPIVOT_CHUNK`
-columns: each group's scan reads only its own Parquet columns (so the data is
+answers reach a shuffle. It is one `stack` generator per group of at most
+`UNPIVOT_CHUNK` columns: each group's scan reads only its own Parquet columns (so the data is
 still read once), stays under Spark's field limit for whole-stage code
 generation, and runs as its own tasks, which spreads a wide export over more
 cores than it has row groups.
@@ -11,14 +11,15 @@ Every export row carries its identity in the file (a hash of the file path and
 the row index). A submission stored several times keeps the cells of its first
 copy only: the filter is the join with the one-row-per-respondent key table,
 so copies are dropped without a distinct over the long texts, and the copies
-of one uid hash to different partitions.
+of one uid hash to different partitions. Where no id is needed, the cells of
+extra copies are removed by an anti join with the (small) set of extra rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavefold import config
@@ -40,32 +41,64 @@ def with_row_key(export: DataFrame) -> DataFrame:
 
 
 def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = None,
-                 na_tokens: Sequence[str] = config.NA_TOKENS, chunk: int = UNPIVOT_CHUNK) -> DataFrame:
+                 na_tokens: Sequence[str] = config.NA_TOKENS, chunk: int = UNPIVOT_CHUNK,
+                 row_flags: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per answered cell of one wave, copies included:
-    (surveyed_in, response_uid, _file, _row, column_code, cell).
+    (surveyed_in, response_uid, _file, _row, [row flags], column_code, cell).
 
     Cells that are null or exactly a missing-value token are dropped; nothing
-    is trimmed.
+    is trimmed. `row_flags` are per-row expressions over the wide row, carried
+    to each of its cells.
     """
     cols = list(columns) if columns is not None else tables.answer_columns(export)
     keyed = with_row_key(export)
-    ids = ["response_uid", *ROW_KEY]
+    flags = dict(row_flags or {})
+    if flags:
+        keyed = keyed.withColumns(flags)
+    ids = ["response_uid", *ROW_KEY, *flags]
+    types = {f.name: f.dataType.simpleString() for f in export.schema.fields}
     out = None
     for i in range(0, len(cols), chunk):
         part = cols[i:i + chunk]
-        wide = keyed.select(*ids, *[F.col(f"`{c}`").cast("string").alias(c) for c in part])
-        long = wide.unpivot(ids, part, "column_code", "cell").where(X.answered(F.col("cell"), na_tokens))
+        long = keyed.selectExpr(*[_quoted(c) for c in ids], stack_expression(part, types))
+        long = long.where(X.answered_cell(tuple(na_tokens)))
         out = long if out is None else out.unionByName(long)
     return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *ids, "column_code", "cell")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stack_expression(columns: Sequence[str], types: Mapping[str, str]) -> str:
+    """`stack(n, 'code', value, ...) AS (column_code, cell)` over the given columns.
+
+    One SQL expression per group keeps plan building to a single call however
+    wide the export is; values that are not strings are cast.
+    """
+    pairs = []
+    for c in columns:
+        value = _quoted(c) if types.get(c) == "string" else f"CAST({_quoted(c)} AS STRING)"
+        literal = "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        pairs.append(f"{literal}, {value}")
+    return f"stack({len(columns)}, {', '.join(pairs)}) AS (column_code, cell)"
+
+
 def raw_cells(exports: Mapping[int, DataFrame], exclude: Sequence[str] = (),
-              na_tokens: Sequence[str] = config.NA_TOKENS) -> DataFrame:
-    """Answered cells of all waves, before repeated submissions are removed."""
+              na_tokens: Sequence[str] = config.NA_TOKENS,
+              row_flags: Mapping[int, Mapping[str, Column]] | None = None) -> DataFrame:
+    """Answered cells of all waves, before repeated submissions are removed.
+
+    `row_flags` maps a wave to per-row flag expressions; every wave gets the
+    union of the flag names (false where a wave has no expression).
+    """
+    names = sorted({n for f in (row_flags or {}).values() for n in f})
     out = None
     for wave, export in sorted(exports.items()):
         cols = [c for c in tables.answer_columns(export) if c not in exclude]
-        cells = export_cells(export, wave, cols, na_tokens)
+        given = (row_flags or {}).get(wave, {})
+        flags = {n: given.get(n, F.lit(False)) for n in names}
+        cells = export_cells(export, wave, cols, na_tokens, row_flags=flags)
         out = cells if out is None else out.unionByName(cells)
     return out
 
@@ -86,9 +119,23 @@ def respondent_keys(exports: Mapping[int, DataFrame]) -> DataFrame:
     return agg.select(*RESPONDENT, "submitted_at", "_first._file", "_first._row")
 
 
-def first_copies(cells: DataFrame, keys: DataFrame) -> DataFrame:
+def extra_copies(exports: Mapping[int, DataFrame], keys: DataFrame) -> DataFrame:
+    """Identities of the export rows that repeat an earlier copy of their submission.
+
+    Only a small share of rows are copies, so this table is small and the
+    anti join below is usually a broadcast; when it is not, Spark sizes the
+    join at run time and shuffles instead.
+    """
+    out = None
+    for wave, export in sorted(exports.items()):
+        rows = with_row_key(export).select(F.lit(wave).cast("int").alias("surveyed_in"), "response_uid", *ROW_KEY)
+        out = rows if out is None else out.unionByName(rows)
+    return out.join(keys.select(*RESPONDENT, *ROW_KEY), [*RESPONDENT, *ROW_KEY], "left_anti")
+
+
+def first_copies(cells: DataFrame, extra: DataFrame) -> DataFrame:
     """Keeps the cells of each submission's first copy."""
-    return cells.join(keys.select(*RESPONDENT, *ROW_KEY), [*RESPONDENT, *ROW_KEY], "inner").drop(*ROW_KEY)
+    return cells.join(extra, [*RESPONDENT, *ROW_KEY], "left_anti").drop(*ROW_KEY)
 
 
 def respondent_ids(keys: DataFrame) -> DataFrame:

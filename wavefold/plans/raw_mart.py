@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from wavefold import config
 from wavefold.operators.joins import checked_broadcast
 from wavefold.plans.survey import Survey
+from wavefold.sources import tables
 from wavefold.sources.store import MartStore, mart_root
 
 RAW_MART = "raw"
@@ -30,17 +31,21 @@ def aggregate_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     with two stems counts under both and codes sharing a stem add up. The
     reported code and type are the smallest pair in the group.
 
-    Counting keys on the code and type too keeps the big aggregate a hash
-    aggregate with map-side partial counts; the smallest code is then picked
-    over the already-counted rows, which are few.
+    Answers are first counted per (wave, code, answer) with map-side partial
+    counts; only those counts meet the catalog, and the smallest code is
+    picked over the already-counted rows, which are few.
     """
+    counted = answers.groupBy("responded_in", "question_index", "response").agg(F.count(F.lit(1)).alias("_n"))
+    return count_by_stem(counted.withColumnRenamed("responded_in", "surveyed_in"), questions)
+
+
+def count_by_stem(counted: DataFrame, questions: DataFrame) -> DataFrame:
+    """Counts keyed (surveyed_in, question_index, response, _n) spread over the stems of their code."""
     q = checked_broadcast(questions.select(
         F.col("question_index").alias("_qi"), F.col("question_type").alias("_qt"),
         "question_description", F.col("surveyed_in").alias("_wave")))
-    joined = answers.join(q, (F.col("responded_in") == F.col("_wave")) & (F.col("question_index") == F.col("_qi")))
-    counted = joined.groupBy(F.col("responded_in").alias("surveyed_in"), "question_description", "response",
-                             "_qi", "_qt").agg(F.count(F.lit(1)).alias("_n"))
-    return aggregate_counted(counted)
+    joined = counted.join(q, (F.col("surveyed_in") == F.col("_wave")) & (F.col("question_index") == F.col("_qi")))
+    return aggregate_counted(joined.select("surveyed_in", "question_description", "response", "_qi", "_qt", "_n"))
 
 
 def aggregate_counted(counted: DataFrame) -> DataFrame:
@@ -71,9 +76,7 @@ def trend_report(aggregated: DataFrame, pairs: dict[int, str]) -> DataFrame:
 
 def topic_table(spark: SparkSession, topics: dict[str, dict[int, str]]) -> DataFrame:
     rows = [(t, w, c) for t, pairs in topics.items() for w, c in pairs.items()]
-    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("_wave", T.IntegerType()),
-                           T.StructField("_code", T.StringType())])
-    return spark.createDataFrame(rows, schema)
+    return tables.local_frame(spark, [("topic", "string"), ("_wave", "int"), ("_code", "string")], rows)
 
 
 def tagged_trends(aggregated: DataFrame, topics: dict[str, dict[int, str]] = config.TREND_TOPICS) -> DataFrame:
@@ -93,9 +96,8 @@ def schema_problems(survey: Survey) -> DataFrame:
             if f.name in config.ID_COLUMNS:
                 continue
             rows.append((w, f.name, i, isinstance(f.dataType, T.StringType)))
-    schema = T.StructType([T.StructField("wave", T.IntegerType()), T.StructField("column_code", T.StringType()),
-                           T.StructField("_epos", T.IntegerType()), T.StructField("_is_string", T.BooleanType())])
-    found = spark.createDataFrame(rows, schema)
+    found = tables.local_frame(
+        spark, [("wave", "int"), ("column_code", "string"), ("_epos", "int"), ("_is_string", "boolean")], rows)
     listed = survey.wave_columns.select("wave", "column_code", F.col("position").alias("_cpos")).distinct()
     both = found.join(listed, ["wave", "column_code"], "full")
     issue = (F.when(F.col("_epos").isNull(), F.lit("missing_in_export"))
@@ -187,9 +189,18 @@ def aggregated_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The answer counts computed straight from the exports (no mart write)."""
+    """The answer counts computed straight from the exports (no mart write).
+
+    Cells are counted per (wave, column, answer) before any join, so the
+    column and stem lookups only see counted rows.
+    """
     s = Survey(spark, tables_dir)
-    return aggregate_answers(s.raw_answers, s.raw_question_catalog)
+    per_column = s.answer_cells.groupBy("surveyed_in", "column_code", "cell").agg(F.count(F.lit(1)).alias("_n"))
+    coded = per_column.join(s.column_map, (F.col("surveyed_in") == F.col("wave"))
+                            & (F.col("column_code") == F.col("cmap_code")))
+    per_code = coded.groupBy("surveyed_in", F.col("raw_index").alias("question_index"),
+                             F.col("cell").alias("response")).agg(F.sum("_n").alias("_n"))
+    return count_by_stem(per_code, s.raw_question_catalog)
 
 
 def _trend(topic: str):

@@ -4,14 +4,15 @@
 table of the raw and curated marts as a DataFrame. Frames are memoized, so a
 report that needs the long answers twice reuses the same plan (and Spark can
 reuse its shuffle). Nothing is computed until an action runs, except the
-respondent ids, which are checkpointed once to pin their order.
+frames that many steps share (respondent ids, recoded answers, profile),
+which are checkpointed once when first used.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavefold import config
@@ -21,6 +22,17 @@ from wavefold.operators import recode as R
 from wavefold.operators import reshape as S
 from wavefold.operators.joins import apply_aliases, checked_broadcast
 from wavefold.sources import tables
+from wavefold.sources.store import shared_dir
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Materializes `df` in the shared checkpoint folder and cuts its lineage.
+
+    Used for frames read by many later steps; the checkpoint keeps the frame's
+    partitioning, so later steps keyed the same way add no shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class Survey:
@@ -69,11 +81,11 @@ class Survey:
         Its size is bounded by the exports' width, known from their schemas, so
         it is safe to broadcast against the answers.
         """
-        cond = None
-        for w, export in self.exports.items():
-            c = (F.col("wave") == w) & F.col("column_code").isin(tables.answer_columns(export))
-            cond = c if cond is None else (cond | c)
-        return self.column_catalog.where(cond).dropDuplicates(["wave", "column_code"])
+        present = tables.local_frame(
+            self.spark, [("wave", "int"), ("column_code", "string")],
+            [(w, c) for w, export in self.exports.items() for c in tables.answer_columns(export)])
+        return (self.column_catalog.join(F.broadcast(present), ["wave", "column_code"], "left_semi")
+                .dropDuplicates(["wave", "column_code"]))
 
     @cached_property
     def crosswalk_codes(self) -> DataFrame:
@@ -127,10 +139,14 @@ class Survey:
     def all_cells(self) -> DataFrame:
         return S.raw_cells(self.exports)
 
+    @cached_property
+    def extra_copies(self) -> DataFrame:
+        return S.extra_copies(self.exports, self.respondent_keys)
+
     @cached_property
     def answer_cells(self) -> DataFrame:
         """Every answered cell, duration included, each submission once (wave_answer_cells)."""
-        return S.first_copies(self.all_cells, self.respondent_keys)
+        return S.first_copies(self.all_cells, self.extra_copies)
 
     def _mapped(self, cells: DataFrame) -> DataFrame:
         return cells.join(
@@ -156,21 +172,56 @@ class Survey:
             F.col("surveyed_in").alias("responded_in"),
         )
 
+    @cached_property
+    def header_index(self) -> list:
+        """(wave, column_code, curated_index, option_label) of every export column.
+
+        Header metadata, bounded by the exports' width; collected once so that
+        plan choices (student columns, option labels) need no further jobs.
+        """
+        return (C.column_map(self.export_column_catalog, self.code_names)
+                .select("wave", "column_code", "curated_index", "option_label").collect())
+
+    def columns_named(self, wave: int, name: str) -> list[str]:
+        """Export columns of `wave` whose curated question is `name`."""
+        return sorted({r.column_code for r in self.header_index if r.wave == wave and r.curated_index == name})
+
+    def student_flags(self) -> dict[int, dict[str, Column]]:
+        """Per-row flag of the student wave: 'Yes' to the student question and no title answered.
+
+        Both facts sit on the same wide export row, so the test needs no shuffle.
+        """
+        wave = config.STUDENT_WAVE
+        src_q, src_a = config.STUDENT_SOURCE
+        sources = self.columns_named(wave, src_q)
+        titles = self.columns_named(wave, config.STUDENT_TARGET[0])
+        if not sources:
+            return {}
+        said_yes = F.lit(False)
+        for c in sources:
+            said_yes = said_yes | F.coalesce(F.col(f"`{c}`").cast("string") == F.lit(src_a), F.lit(False))
+        has_title = F.lit(False)
+        for c in titles:
+            has_title = has_title | X.answered(F.col(f"`{c}`").cast("string"))
+        return {wave: {"_promote": said_yes & ~has_title}}
+
     @cached_property
     def curated_cells(self) -> DataFrame:
         """Answered cells without the duration columns, with ids and canonical names."""
-        cells = S.raw_cells(self.exports, exclude=config.DURATION_COLUMNS)
+        cells = S.raw_cells(self.exports, exclude=config.DURATION_COLUMNS, row_flags=self.student_flags())
+        if "_promote" not in cells.columns:
+            cells = cells.withColumn("_promote", F.lit(False))
         joined = self._mapped(S.attach_ids(cells, self.respondent_ids))
         return joined.select(
             "id", "surveyed_in", "response_uid", "column_code",
             F.col("curated_index").alias("question_index"),
-            F.col("cell").alias("response"),
+            F.col("cell").alias("response"), "_promote",
         )
 
     @cached_property
     def promoted(self) -> DataFrame:
         """Long answers after the student rewrite, before the rule book."""
-        return R.promote_answer(self.curated_cells)
+        return R.promote_answer(self.curated_cells).drop("_promote")
 
     @cached_property
     def answer_rules(self) -> DataFrame:
@@ -178,7 +229,9 @@ class Survey:
 
     @cached_property
     def recoded_full(self) -> DataFrame:
-        return R.recode_answers(self.promoted, self.answer_rules)
+        """The recoded long answers, checkpointed: every respondent table and report
+        reads them, so the unpivot runs once per survey rather than once per use."""
+        return pin(R.recode_answers(self.promoted, self.answer_rules))
 
     @cached_property
     def recoded_responses(self) -> DataFrame:
@@ -200,15 +253,14 @@ class Survey:
 
     @cached_property
     def respondent_profile(self) -> DataFrame:
-        return self.profile_from(self.recoded_full)
+        """The profile, checkpointed: the bracket, country and flag tables all read it."""
+        return pin(self.profile_from(self.recoded_full))
 
     def language_options(self, question: str = "prog_lang") -> list[str]:
         """Option labels of a multi-select question, from the header texts (bounded by the catalog)."""
-        rows = (C.column_map(self.column_catalog, self.code_names)
-                .where((F.col("curated_index") == question) & F.col("option_label").isNotNull()
-                       & X.answered(F.col("option_label")))
-                .select("option_label").distinct().orderBy("option_label").limit(10_000).collect())
-        return [r.option_label for r in rows]
+        na = set(config.NA_TOKENS)
+        return sorted({r.option_label for r in self.header_index
+                       if r.curated_index == question and r.option_label is not None and r.option_label not in na})
 
     def skills_from(self, recoded: DataFrame, languages: list[str] | None = None) -> DataFrame:
         """Language flags, the number of languages and the overlapping combinations."""

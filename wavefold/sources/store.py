@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wavefold.sources.tables import local_frame
+
 MART_ROOT_SETTING = "wavefold.mart.root"
 
 _COMMIT_SCHEMA = T.StructType([
@@ -103,7 +105,8 @@ class MartStore:
     def _commit(self, name: str, records: list[tuple]) -> None:
         now = time.time_ns()
         rows = [(v, c, p, path, now) for (v, c, p, path) in records]
-        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+        cols = [(f.name, f.dataType.simpleString()) for f in _COMMIT_SCHEMA.fields]
+        (local_frame(self.spark, cols, rows).coalesce(1)
          .write.mode("append").json(self._commits_dir(name)))
 
     def _commits(self, name: str) -> list:
