@@ -397,7 +397,8 @@ class Survey:
 
     @cached_property
     def country_wage_floor(self) -> DataFrame:
-        return self.wage_floor_from(self.country_gdp_tiers)
+        """The country dimension, checkpointed: flags and most reports join it."""
+        return pin(self.wage_floor_from(self.country_gdp_tiers))
 
     # ---- salary flags -------------------------------------------------------
 
@@ -423,11 +424,13 @@ class Survey:
 
     @cached_property
     def salary_plausibility_flags(self) -> DataFrame:
-        return self.flags_from(self.respondent_profile, self.salary_bracket_order,
-                               self.experience_bracket_order, self.country_wage_floor)
+        """Salary flags per respondent, checkpointed so reports read them without
+        re-deriving the bracket and country dimensions."""
+        return pin(self.flags_from(self.respondent_profile, self.salary_bracket_order,
+                                   self.experience_bracket_order, self.country_wage_floor))
 
     @cached_property
     def curated_profile(self) -> DataFrame:
-        """The profile with its salary flag: the curated mart's respondent table."""
+        """The profile with its salary flag: the curated mart's respondent table (checkpointed)."""
         flags = self.salary_plausibility_flags.select("id", "salary_group")
-        return self.respondent_profile.join(flags, "id", "left")
+        return pin(self.respondent_profile.join(flags, "id", "left"))
