@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavefold import config
-from wavefold.operators.joins import checked_broadcast
 from wavefold.plans.survey import Survey
 from wavefold.sources import tables
 from wavefold.sources.store import MartStore, mart_root
@@ -40,8 +39,12 @@ def aggregate_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def count_by_stem(counted: DataFrame, questions: DataFrame) -> DataFrame:
-    """Counts keyed (surveyed_in, question_index, response, _n) spread over the stems of their code."""
-    q = checked_broadcast(questions.select(
+    """Counts keyed (surveyed_in, question_index, response, _n) spread over the stems of their code.
+
+    The question table has at most one row per header catalog row, so it is
+    broadcast without a size job.
+    """
+    q = F.broadcast(questions.select(
         F.col("question_index").alias("_qi"), F.col("question_type").alias("_qt"),
         "question_description", F.col("surveyed_in").alias("_wave")))
     joined = counted.join(q, (F.col("surveyed_in") == F.col("_wave")) & (F.col("question_index") == F.col("_qi")))
