@@ -248,7 +248,12 @@ class Survey:
         """
         names = self.single_choice_names()
         keys = ["surveyed_in", "response_uid", "id"] if "response_uid" in recoded.columns else ["id", "surveyed_in"]
-        wide = S.pivot_first_values(recoded, keys, names).select("id", "surveyed_in", *names)
+        # Only single-choice rows enter the (sort-based) string pivot; every respondent
+        # comes from a hash distinct on the same keys, so the join needs no new shuffle.
+        people = recoded.select(*keys).distinct()
+        answers = recoded.where(F.col("question_index").isin(names))
+        wide = people.join(S.pivot_first_values(answers, keys, names), keys, "left").select(
+            "id", "surveyed_in", *names)
         return wide.withColumn("job_title_group", X.membership_group(F.col("job_title")))
 
     @cached_property
