@@ -62,6 +62,7 @@ QUERIES = {
     "code_reuse_across_waves": audits.code_reuse_across_waves,
     "question_text_changes": audits.question_text_changes,
     "duration_by_wave": insights.duration_by_wave,
+    "written_in_answers": insights.written_in_answers,
 }
 
 SQL = reference_sql()

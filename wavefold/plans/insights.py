@@ -182,3 +182,18 @@ def salary_plausibility_flags(spark: SparkSession, tables_dir: str) -> DataFrame
     f = Survey(spark, tables_dir).salary_plausibility_flags
     return f.select("id", "country", "coding_exp_years", "salary", "annual_salary", "salary_mean",
                     "coding_exp_years_mean", "salary_group")
+
+
+def written_in_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-text "Other" answers per question and wave: how many, how many distinct texts,
+    and their median length in characters.
+
+    Written-in texts are the answers of the option columns named `*_other` that are not the
+    plain label 'Other'; the profile sizes the text-cleaning work before any recode.
+    """
+    s = Survey(spark, tables_dir)
+    rows = s.curated_cells.where(F.col("column_code").endswith("_other") & (F.col("response") != "Other"))
+    return rows.groupBy("surveyed_in", "question_index").agg(
+        F.count(F.lit(1)).alias("written_in"),
+        F.count_distinct("response").alias("distinct_texts"),
+        stats.exact_median(F.length("response")).alias("median_chars"))
