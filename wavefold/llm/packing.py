@@ -13,47 +13,61 @@ would in one long run, whatever share of the corpus one source has.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavefold.llm.text import slices, stored
+from wavefold.operators.joins import checked_broadcast
 
-BLANK = "\t-\r \x85\xa0  -     　"  # Unicode's White_Space
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
 #: Byte-level BPE never merges across these pieces: a word with the blank before it, or a run of blanks.
 _PIECES = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+").findall
+#: How the vocabulary's own pre-tokeniser splits text.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Sources with queues of their own; smaller ones share one more queue.
 MAX_QUEUES = 256
 
 
-class TextTokens:
-    """Token ids of whole texts from a byte-level BPE file. Words met before are not encoded again.
-    The strings of special tokens are ordinary text."""
+class TextTokens(dict):
+    """Token ids of whole texts by a byte-level BPE file of the tokenizers library, whose ids must follow its
+    merges. Pieces met before are not encoded again. The strings of special tokens are ordinary text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as the bytes of a `dtype` array."""
-        pieces = [_PIECES(t) for t in texts]
-        if len(self.known) > 300_000:
-            self.known.clear()
-        new = list({p for ps in pieces for p in ps if p not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
+        super().__init__()
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocabulary = model["vocab"]
+        pairs = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        if any(vocabulary[a] >= vocabulary[b] for a, b in zip(pairs, pairs[1:])):
+            raise ValueError(f"ids in {path} do not follow the merges")
+        # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if all(c in byte_of for c in t) and not t.startswith("<|")}
+        self.encode_piece = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.dtype = np.dtype(np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= 400_000:
+            self.clear()
+        value = self[piece] = array(self.dtype.char, self.encode_piece(piece)).tobytes()
+        return value
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids, as the bytes of a `dtype` array."""
+        return b"".join(map(self.__getitem__, _PIECES(text)))
 
 
 @lru_cache(maxsize=1)
@@ -67,7 +81,7 @@ def _tokenise(path: str, end_id: int):
         end = np.array([end_id], tokens.dtype).tobytes()
         served: dict[str, int] = {}
         for batch in slices(batches, "text"):
-            ids = [x + end for x in tokens.encode(batch.column("text").to_pylist())]
+            ids = [tokens.encode(t) + end for t in batch.column("text").to_pylist()]
             counts, before = [len(x) // tokens.dtype.itemsize for x in ids], []
             for source, n in zip(batch.column("source").to_pylist(), counts):
                 before.append(served.get(source, 0))
@@ -197,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         F.coalesce(docs[source_col].cast("string"), F.lit("")).alias("source"))
     tokens = stored(texts.mapInArrow(_tokenise(tokenizer_path, end_id),
                                      "doc_id long, source string, task long, before long, doc_tokens long, ids binary"))
-    counts = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
+    counts = stored(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n")))
     largest = [r.source for r in counts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect()]
     number = F.coalesce(F.array_position(F.array(*map(F.lit, largest)).cast("array<string>"), F.col("source")), F.lit(0)).cast("long")
     order = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
@@ -208,7 +222,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     share = [totals[0], *((weights or {}).get(s, totals[i + 1]) for i, s in enumerate(largest))]
     mixture = Mixture(totals, np.array(share, float), shard_tokens)
     dtype = _text_tokens(tokenizer_path).dtype
-    placed = tokens.join(counts.drop("n"), ["source", "task"]).select(
+    placed = tokens.join(checked_broadcast(counts.drop("n")), ["source", "task"]).select(
         "queue", (F.col("task_at") + F.col("before")).alias("at"), "doc_id", "doc_tokens", "ids")
     parts = placed.mapInArrow(_cut(mixture, dtype.itemsize),
                               "shard long, queue long, at long, doc_id long, start long, doc_tokens long, ids binary")
