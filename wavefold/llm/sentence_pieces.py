@@ -144,16 +144,17 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
         """For each text its ids (little-endian unsigned 32-bit) and whether sentencepiece gives the same."""
         words = [self._words(t) for t in texts]
-        if len(self.known) > 300_000:
+        if len(self.known) > 400_000:
             self.known.clear()
             self.differ.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
+        new = list(set().union(*words).difference(self.known))
         plain = [w.replace(MARK, " ")[self.model.leading_blank:] for w in new]
         for word, found, peer in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), self.peer.encode(plain)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            if word != MARK and found.ids != peer:  # a lone mark has no plain form
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            if ids != peer and word != MARK:  # a lone mark has no plain form
                 self.differ.add(word)
-        return [(b"".join(map(self.known.__getitem__, ws)), self.differ.isdisjoint(ws)) for ws in words]
+        return [(b"".join(map(self.known.__getitem__, ws)), not self.differ or self.differ.isdisjoint(ws)) for ws in words]
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
