@@ -44,5 +44,6 @@ def test_replace_one_wave_keeps_the_others(spark, small_dir):
     once = sorted(tuple(r) for r in raw_mart.replace_wave_answers(spark, small_dir, 2021).select(*cols).collect())
     twice = sorted(tuple(r) for r in raw_mart.replace_wave_answers(spark, small_dir, 2021).select(*cols).collect())
     assert built == once == twice
+    survey = Survey(spark, small_dir)
     views = spark.table("aggregated_responses").count()
-    assert views == raw_mart.answer_counts(spark, small_dir).count()
+    assert views == raw_mart.aggregate_answers(survey.raw_answers, survey.raw_question_catalog).count()

@@ -39,7 +39,7 @@ def test_copies_count_once_and_na_tokens_drop(spark, scratch_dir):
     rows = [("R_a", t, "None", " R "), ("R_a", t, "None", " R "), ("R_b", t, "", "NA")]
     exports = {2020: _export(spark, os.path.join(scratch_dir, "c"), rows, 2)}
     keys = S.respondent_keys(exports)
-    cells = S.first_copies(S.raw_cells(exports), S.extra_copies(exports, keys))
+    cells = S.raw_cells(exports, extra=S.extra_copies(exports, keys))
     assert sorted(tuple(r) for r in cells.collect()) == [(2020, "R_a", "q2_part_1", " R ")]
 
 

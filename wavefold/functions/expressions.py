@@ -19,16 +19,6 @@ def answered(cell: Column, na_tokens: Iterable[str] = config.NA_TOKENS) -> Colum
     return cell.isNotNull() & ~cell.isin(list(na_tokens))
 
 
-_ANSWERED_CELL: dict[tuple[str, ...], Column] = {}
-
-
-def answered_cell(na_tokens: tuple[str, ...] = config.NA_TOKENS) -> Column:
-    """`answered` on the column named 'cell', built once and reused across plans."""
-    if na_tokens not in _ANSWERED_CELL:
-        _ANSWERED_CELL[na_tokens] = answered(F.col("cell"), na_tokens)
-    return _ANSWERED_CELL[na_tokens]
-
-
 def null_if_nan(c: Column) -> Column:
     """NaN becomes null, so that comparisons and maxima treat it as missing."""
     return F.when(~F.isnan(c), c)

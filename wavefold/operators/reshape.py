@@ -9,15 +9,15 @@ cores than it has row groups.
 
 Every export row carries its identity in the file (a hash of the file path and
 the row index). A submission stored several times keeps the cells of its first
-copy only: the filter is the join with the one-row-per-respondent key table,
-so copies are dropped without a distinct over the long texts, and the copies
-of one uid hash to different partitions. Where no id is needed, the cells of
-extra copies are removed by an anti join with the (small) set of extra rows.
+copy only: the wide rows are joined with the one-row-per-respondent key table
+before the unpivot, so neither copies nor ids ever shuffle single cells, and the
+copies of one uid hash to different partitions. Where no id is needed, extra
+copies are removed by an anti join with the (small) set of extra rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,28 +42,37 @@ def with_row_key(export: DataFrame) -> DataFrame:
 
 def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = None,
                  na_tokens: Sequence[str] = config.NA_TOKENS, chunk: int = UNPIVOT_CHUNK,
-                 row_flags: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per answered cell of one wave, copies included:
-    (surveyed_in, response_uid, _file, _row, [row flags], column_code, cell).
+                 row_flags: Mapping[str, Column] | None = None, extra: DataFrame | None = None,
+                 ids: DataFrame | None = None) -> DataFrame:
+    """One row per answered cell of one wave:
+    (surveyed_in, response_uid, [ordinal, id], [row flags], column_code, cell).
 
     Cells that are null or exactly a missing-value token are dropped; nothing
     is trimmed. `row_flags` are per-row expressions over the wide row, carried
-    to each of its cells.
+    to each of its cells. Repeated submissions keep their first copy when `ids`
+    (see `respondent_ids`) or `extra` (see `extra_copies`) is given, else all copies.
     """
     cols = list(columns) if columns is not None else tables.answer_columns(export)
     keyed = with_row_key(export)
     flags = dict(row_flags or {})
     if flags:
         keyed = keyed.withColumns(flags)
-    ids = ["response_uid", *ROW_KEY, *flags]
+    carried = ["response_uid", *flags]
+    row = ["response_uid", *ROW_KEY]
+    if ids is not None:
+        keyed = keyed.join(ids.where(F.col("surveyed_in") == wave).select(*row, "ordinal", "id"), row)
+        carried += ["ordinal", "id"]
+    elif extra is not None:
+        keyed = keyed.join(extra.where(F.col("surveyed_in") == wave).select(*row), row, "left_anti")
     types = {f.name: f.dataType.simpleString() for f in export.schema.fields}
+    answered = X.answered(F.col("cell"), na_tokens)
     out = None
     for i in range(0, len(cols), chunk):
         part = cols[i:i + chunk]
-        long = keyed.selectExpr(*[_quoted(c) for c in ids], stack_expression(part, types))
-        long = long.where(X.answered_cell(tuple(na_tokens)))
+        long = keyed.selectExpr(*[_quoted(c) for c in carried], stack_expression(part, types))
+        long = long.where(answered)
         out = long if out is None else out.unionByName(long)
-    return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *ids, "column_code", "cell")
+    return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *carried, "column_code", "cell")
 
 
 def _quoted(name: str) -> str:
@@ -86,19 +95,24 @@ def stack_expression(columns: Sequence[str], types: Mapping[str, str]) -> str:
 
 def raw_cells(exports: Mapping[int, DataFrame], exclude: Sequence[str] = (),
               na_tokens: Sequence[str] = config.NA_TOKENS,
-              row_flags: Mapping[int, Mapping[str, Column]] | None = None) -> DataFrame:
-    """Answered cells of all waves, before repeated submissions are removed.
+              row_flags: Mapping[int, Mapping[str, Column]] | None = None,
+              only: Mapping[int, Collection[str]] | None = None, extra: DataFrame | None = None,
+              ids: DataFrame | None = None) -> DataFrame:
+    """Answered cells of all waves; `extra` and `ids` as in `export_cells`.
 
+    `only` names the columns to read of each wave; waves without any are left out.
     `row_flags` maps a wave to per-row flag expressions; every wave gets the
     union of the flag names (false where a wave has no expression).
     """
     names = sorted({n for f in (row_flags or {}).values() for n in f})
     out = None
     for wave, export in sorted(exports.items()):
-        cols = [c for c in tables.answer_columns(export) if c not in exclude]
+        cols = [c for c in tables.answer_columns(export) if c not in exclude and (only is None or c in only.get(wave, ()))]
+        if only is not None and not cols:
+            continue
         given = (row_flags or {}).get(wave, {})
         flags = {n: given.get(n, F.lit(False)) for n in names}
-        cells = export_cells(export, wave, cols, na_tokens, row_flags=flags)
+        cells = export_cells(export, wave, cols, na_tokens, row_flags=flags, extra=extra, ids=ids)
         out = cells if out is None else out.unionByName(cells)
     return out
 
@@ -133,11 +147,6 @@ def extra_copies(exports: Mapping[int, DataFrame], keys: DataFrame) -> DataFrame
     return out.join(keys.select(*RESPONDENT, *ROW_KEY), [*RESPONDENT, *ROW_KEY], "left_anti")
 
 
-def first_copies(cells: DataFrame, extra: DataFrame) -> DataFrame:
-    """Keeps the cells of each submission's first copy."""
-    return cells.join(extra, [*RESPONDENT, *ROW_KEY], "left_anti").drop(*ROW_KEY)
-
-
 def respondent_ids(keys: DataFrame) -> DataFrame:
     """Ordinal within the wave in export order, and a dense id across waves.
 
@@ -175,12 +184,6 @@ def respondent_ids(keys: DataFrame) -> DataFrame:
     )
 
 
-def attach_ids(cells: DataFrame, ids: DataFrame) -> DataFrame:
-    """Adds ordinal and id to the cells of each submission's first copy."""
-    return cells.join(ids.select(*RESPONDENT, *ROW_KEY, "ordinal", "id"),
-                      [*RESPONDENT, *ROW_KEY], "inner").drop(*ROW_KEY)
-
-
 def pivot_first_values(long: DataFrame, keys: Sequence[str], names: Sequence[str],
                        question: str = "question_index", value: str = "response") -> DataFrame:
     """One row per key, one column per name holding the greatest answer to it.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavefold import config
-from wavefold.plans.survey import Survey
+from wavefold.plans.survey import SchemaMismatch, Survey
 from wavefold.sources import tables
 from wavefold.sources.store import MartStore, mart_root
 
@@ -19,10 +19,6 @@ RAW_MART = "raw"
 RAW_TABLES = ("questions", "responses")
 
 
-class SchemaMismatch(RuntimeError):
-    """An export's columns disagree with its header catalog."""
-
-
 def aggregate_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """Answer counts per (wave, question text, answer).
 
@@ -109,17 +105,17 @@ def schema_problems(survey: Survey) -> DataFrame:
     presence = both.select("wave", "column_code", issue.alias("issue"),
                            F.coalesce(F.col("_cpos"), F.col("_epos")).alias("position"))
     typed = both.where(F.col("_is_string") == F.lit(False)).select(
-        "wave", "column_code", F.lit("not_string").alias("issue"), F.col("_epos").alias("position"))
+        "wave", "column_code", F.lit("not_string").alias("issue"), F.coalesce("_cpos", "_epos").alias("position"))
     return presence.where(F.col("issue").isNotNull()).unionByName(typed).select(
         F.col("wave").cast("int"), "column_code", "issue", F.col("position").cast("int"))
 
 
 def require_matching_schemas(survey: Survey) -> None:
     """Stops a build when an export disagrees with its header catalog."""
-    problems = schema_problems(survey).limit(20).collect()
+    problems = schema_problems(survey).collect()  # at most two rows per column
     if problems:
-        listed = ", ".join(f"{r.wave}:{r.column_code}:{r.issue}" for r in problems)
-        raise SchemaMismatch(f"exports do not match their header catalog: {listed}")
+        listed = ", ".join(f"{r.wave}:{r.column_code}:{r.issue}" for r in problems[:20])
+        raise SchemaMismatch(f"{len(problems)} mismatches of exports and their header catalog, such as {listed}")
 
 
 def raw_store(spark: SparkSession, tables_dir: str) -> MartStore:
@@ -191,14 +187,15 @@ def aggregated_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("aggregated_responses")
 
 
-def answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The answer counts computed straight from the exports (no mart write).
+def answer_counts(spark: SparkSession, tables_dir: str, pairs: dict[int, str]) -> DataFrame:
+    """Answer counts of one question per wave, straight from its export columns (no mart write).
 
     Cells are counted per (wave, column, answer) before any join, so the
     column and stem lookups only see counted rows.
     """
     s = Survey(spark, tables_dir)
-    per_column = s.answer_cells.groupBy("surveyed_in", "column_code", "cell").agg(F.count(F.lit(1)).alias("_n"))
+    s.require_catalogued()
+    per_column = s.cells_of(pairs).groupBy("surveyed_in", "column_code", "cell").agg(F.count(F.lit(1)).alias("_n"))
     coded = per_column.join(s.column_map, (F.col("surveyed_in") == F.col("wave"))
                             & (F.col("column_code") == F.col("cmap_code")))
     per_code = coded.groupBy("surveyed_in", F.col("raw_index").alias("question_index"),
@@ -208,7 +205,8 @@ def answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trend(topic: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return trend_report(answer_counts(spark, tables_dir), config.TREND_TOPICS[topic])
+        pairs = config.TREND_TOPICS[topic]
+        return trend_report(answer_counts(spark, tables_dir, pairs), pairs)
     run.__name__ = f"trend_{topic}"
     run.__doc__ = f"The {topic.replace('_', ' ')} answers per wave, ordered by wave and count."
     return run

@@ -4,8 +4,8 @@
 table of the raw and curated marts as a DataFrame. Frames are memoized, so a
 report that needs the long answers twice reuses the same plan (and Spark can
 reuse its shuffle). Nothing is computed until an action runs, except the
-frames that many steps share (respondent ids, recoded answers, profile),
-which are checkpointed once when first used.
+small frames that many steps share (respondent ids, profile, dimensions),
+which are checkpointed once when first used. The long answers never are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from wavefold.sources import tables
 from wavefold.sources.store import shared_dir
 
 
+class SchemaMismatch(RuntimeError):
+    """An export's columns disagree with its header catalog."""
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materializes `df` in the shared checkpoint folder and cuts its lineage.
 
@@ -114,9 +118,9 @@ class Survey:
         return self.crosswalk.select("name", "question_type", "category", "display_name", "sort_order")
 
     def single_choice_names(self) -> list[str]:
-        """Names of the single-choice questions, in crosswalk order (a bounded pivot domain)."""
+        """Names of the single-choice questions, in crosswalk order (as few as the questionnaire has)."""
         rows = (self.crosswalk.where(F.col("question_type") == "S")
-                .select("name", "sort_order").distinct().orderBy("sort_order", "name").limit(10_000).collect())
+                .select("name", "sort_order").distinct().orderBy("sort_order", "name").collect())
         seen, out = set(), []
         for r in rows:
             if r.name not in seen:
@@ -141,21 +145,47 @@ class Survey:
 
     @cached_property
     def extra_copies(self) -> DataFrame:
-        return S.extra_copies(self.exports, self.respondent_keys)
+        """Identities of the few repeated rows, checkpointed: each column group's scan drops them."""
+        return pin(S.extra_copies(self.exports, self.respondent_keys))
 
     @cached_property
     def answer_cells(self) -> DataFrame:
         """Every answered cell, duration included, each submission once (wave_answer_cells)."""
-        return S.first_copies(self.all_cells, self.extra_copies)
+        return S.raw_cells(self.exports, extra=self.extra_copies)
+
+    def cells_of(self, pairs: dict[int, str]) -> DataFrame:
+        """Answered cells of the columns that count towards one raw question per wave.
+
+        Answers are reported per question text, under its smallest code. So every column counts
+        whose code shares a text with the question's code, and no other column is read.
+        """
+        codes = self.raw_question_catalog.select("surveyed_in", "question_index", "question_description").collect()
+        only = {}
+        for wave, code in pairs.items():
+            stems = {r.question_description for r in codes if r.surveyed_in == wave and r.question_index == code}
+            shared = {r.question_index for r in codes if r.surveyed_in == wave and r.question_description in stems}
+            only[wave] = {r.column_code for r in self.header_index if r.wave == wave and r.raw_index in shared}
+        return S.raw_cells(self.exports, only=only, extra=self.extra_copies)
+
+    @cached_property
+    def uncatalogued_columns(self) -> list[str]:
+        """Export columns that the header catalog does not list; their answers would belong to no question."""
+        listed = {(r.wave, r.column_code) for r in self.header_index}
+        return [f"{w}:{c}" for w, export in self.exports.items() for c in tables.answer_columns(export) if (w, c) not in listed]
 
     def _mapped(self, cells: DataFrame) -> DataFrame:
+        self.require_catalogued()
         return cells.join(
             self.column_map, (F.col("surveyed_in") == F.col("wave")) & (F.col("column_code") == F.col("cmap_code")))
 
+    def require_catalogued(self) -> None:
+        if self.uncatalogued_columns:
+            raise SchemaMismatch(f"columns missing in the header catalog: {', '.join(self.uncatalogued_columns)}")
+
     @cached_property
     def raw_responses(self) -> DataFrame:
         """The raw mart's long table: wave ordinal, raw code, unchanged answer."""
-        joined = self._mapped(S.attach_ids(self.all_cells, self.respondent_ids))
+        joined = self._mapped(S.raw_cells(self.exports, ids=self.respondent_ids))
         return joined.select(
             F.col("ordinal").alias("respondent_id"),
             F.col("raw_index").alias("question_index"),
@@ -174,13 +204,13 @@ class Survey:
 
     @cached_property
     def header_index(self) -> list:
-        """(wave, column_code, curated_index, option_label) of every export column.
+        """(wave, column_code, raw_index, curated_index, option_label) of every export column.
 
         Header metadata, bounded by the exports' width; collected once so that
         plan choices (student columns, option labels) need no further jobs.
         """
         return (C.column_map(self.export_column_catalog, self.code_names)
-                .select("wave", "column_code", "curated_index", "option_label").collect())
+                .select("wave", "column_code", "raw_index", "curated_index", "option_label").collect())
 
     def columns_named(self, wave: int, name: str) -> list[str]:
         """Export columns of `wave` whose curated question is `name`."""
@@ -208,10 +238,10 @@ class Survey:
     @cached_property
     def curated_cells(self) -> DataFrame:
         """Answered cells without the duration columns, with ids and canonical names."""
-        cells = S.raw_cells(self.exports, exclude=config.DURATION_COLUMNS, row_flags=self.student_flags())
+        cells = S.raw_cells(self.exports, exclude=config.DURATION_COLUMNS, row_flags=self.student_flags(), ids=self.respondent_ids)
         if "_promote" not in cells.columns:
             cells = cells.withColumn("_promote", F.lit(False))
-        joined = self._mapped(S.attach_ids(cells, self.respondent_ids))
+        joined = self._mapped(cells)
         return joined.select(
             "id", "surveyed_in", "response_uid", "column_code",
             F.col("curated_index").alias("question_index"),
@@ -229,9 +259,8 @@ class Survey:
 
     @cached_property
     def recoded_full(self) -> DataFrame:
-        """The recoded long answers, checkpointed: every respondent table and report
-        reads them, so the unpivot runs once per survey rather than once per use."""
-        return pin(R.recode_answers(self.promoted, self.answer_rules))
+        """The recoded long answers with their submission ids."""
+        return R.recode_answers(self.promoted, self.answer_rules)
 
     @cached_property
     def recoded_responses(self) -> DataFrame:
@@ -412,9 +441,11 @@ class Survey:
                    wage_floor: DataFrame) -> DataFrame:
         """Each respondent's salary checked against the country's annual minimum wage."""
         p = profile.select("id", "surveyed_in", "country", "coding_exp_years", "salary")
-        p = p.join(wage_floor.select("country", "annual_salary"), "country", "left")
-        p = p.join(salary_order.select("salary", "salary_mean"), "salary", "left")
-        p = p.join(experience_order.select("coding_exp_years", "coding_exp_years_mean"), "coding_exp_years", "left")
+        # Countries and brackets are few, so respondents stay where they are.
+        p = p.join(checked_broadcast(wage_floor.select("country", "annual_salary")), "country", "left")
+        p = p.join(checked_broadcast(salary_order.select("salary", "salary_mean")), "salary", "left")
+        p = p.join(checked_broadcast(experience_order.select("coding_exp_years", "coding_exp_years_mean")),
+                   "coding_exp_years", "left")
         years = F.coalesce(F.col("coding_exp_years_mean"), F.lit(0.0))
         mid, floor = F.col("salary_mean"), F.col("annual_salary")
         wrong = (mid.isNull()

@@ -22,6 +22,7 @@ import time
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,10 +119,13 @@ class MartStore:
         return latest.collect()
 
     def exists(self, name: str) -> bool:
+        """Whether the table has a commit. A storage error is raised, not taken for a missing table."""
         try:
             return len(self._commits(name)) > 0
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def _written_partitions(self, snapshot: str, column: str) -> list[str]:
         files = self.spark.read.parquet(snapshot).inputFiles()
