@@ -60,7 +60,7 @@ def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = N
     carried = ["response_uid", *flags]
     row = ["response_uid", *ROW_KEY]
     if ids is not None:
-        keyed = keyed.join(ids.where(F.col("surveyed_in") == wave).select(*row, "ordinal", "id"), row)
+        keyed = identified(keyed, wave, ids)
         carried += ["ordinal", "id"]
     elif extra is not None:
         keyed = keyed.join(extra.where(F.col("surveyed_in") == wave).select(*row), row, "left_anti")
@@ -75,6 +75,18 @@ def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = N
     return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *carried, "column_code", "cell")
 
 
+def identified(keyed: DataFrame, wave: int, ids: DataFrame) -> DataFrame:
+    """The wave's wide rows with ordinal and id; only the first copy of a submission has them."""
+    row = ["response_uid", *ROW_KEY]
+    return keyed.join(ids.where(F.col("surveyed_in") == wave).select(*row, "ordinal", "id"), row)
+
+
+def any_answered(columns: Sequence[str], na_tokens: Sequence[str] = config.NA_TOKENS) -> Column:
+    """Whether a wide row answers any of the columns."""
+    cells = ", ".join(f"CAST({_quoted(c)} AS STRING)" for c in columns)
+    return F.exists(F.expr(f"array({cells})"), lambda cell: X.answered(cell, na_tokens))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -288,7 +288,36 @@ class Survey:
     @cached_property
     def respondent_profile(self) -> DataFrame:
         """The profile, checkpointed: the bracket, country and flag tables all read it."""
-        return pin(self.profile_from(self.recoded_full))
+        return pin(self.wide_profile())
+
+    def wide_profile(self) -> DataFrame:
+        """The profile straight from the exports, whose rows are respondents already: no unpivot.
+
+        It has every respondent with an answer besides the duration. The student rewrite comes
+        first, then the rules, which the rule book keeps few.
+        """
+        names, flags = self.single_choice_names(), self.student_flags()
+        rules: dict[str, list[Column]] = {}
+        for r in R.answer_rules(self.rule_book, self.crosswalk).collect():
+            rules.setdefault(r.rule_set, []).extend((F.lit(r.source), F.lit(r.target)))
+        out = None
+        for wave, export in sorted(self.exports.items()):
+            rows = S.identified(S.with_row_key(export), wave, self.respondent_ids)
+            columns = [c for c in tables.answer_columns(export) if c not in config.DURATION_COLUMNS]
+            answers = []
+            for name in names:
+                cells = [F.col(f"`{c}`").cast("string") for c in self.columns_named(wave, name)]
+                given = [F.when(X.answered(c), c) for c in cells]
+                if wave in flags and name == config.STUDENT_TARGET[0]:
+                    given.append(F.when(flags[wave]["_promote"], F.lit(config.STUDENT_TARGET[1])))
+                if name in rules:
+                    given = [F.coalesce(F.create_map(*rules[name])[g], g) for g in given]
+                nothing = F.lit(None).cast("string")
+                answers.append(F.greatest(nothing, nothing, *given).alias(name))
+            people = rows.where(S.any_answered(columns)).select("id", F.lit(wave).cast("int").alias("surveyed_in"), *answers)
+            out = people if out is None else out.unionByName(people)
+        self.require_catalogued()
+        return out.withColumn("job_title_group", X.membership_group(F.col("job_title")))
 
     def language_options(self, question: str = "prog_lang") -> list[str]:
         """Option labels of a multi-select question, from the header texts (bounded by the catalog)."""
