@@ -7,8 +7,8 @@ their sets reaches `percent`. The search is exact and never lists pairs of all d
 2. All sets are put in one arbitrary order. Sets A and B that link share at least k grams among
    the first |A| - ceil(p|A|) + k of A and as many of B, for any k. Sets with too few grams there
    that any other set has cannot link and are settled. That is nearly all of a corpus.
-3. The rest is cut into groups of similar sets: those with the same first shared gram and a like
-   size. The matrix holds each group's union of leading grams. Two groups whose unions share
+3. The rest is cut into groups of similar sets: those with the same most common leading gram, which
+   most copies of a text keep, and a like size. The matrix holds each group's union of leading grams. Two groups whose unions share
    fewer grams than a link needs stay closed.
 4. Only groups that qualify are opened, pair by pair: one task counts the true overlaps of two
    bounded groups and returns a spanning forest of the links, not the links themselves.
@@ -196,9 +196,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the sets as all links would."""
     cells = sets.select("doc_id", "n_grams", F.explode("leading").alias("gram"))
-    held = cells.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    held = cells.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
     cells = cells.join(held, "gram")
-    anchors = (cells.groupBy("doc_id").agg(F.min("gram").alias("anchor"), F.first("n_grams").alias("n_grams"), F.count("*").alias("n"))
+    anchors = (cells.groupBy("doc_id").agg(F.max(F.struct("holders", "gram")).alias("anchor"), F.first("n_grams").alias("n_grams"), F.count("*").alias("n"))
                .where(F.col("n") >= _needed("n_grams", percent))
                .withColumn("size", F.floor(F.log("n_grams") * 4)))
     cuts = anchors.groupBy("anchor", "size").agg(F.ceil(F.sum("n_grams") / GROUP_GRAMS).alias("cuts"))
