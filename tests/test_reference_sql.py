@@ -63,6 +63,8 @@ QUERIES = {
     "question_text_changes": audits.question_text_changes,
     "duration_by_wave": insights.duration_by_wave,
     "written_in_answers": insights.written_in_answers,
+    "country_trends": raw_mart.country_trends,
+    "wave_retention_by_country": insights.wave_retention_by_country,
 }
 
 SQL = reference_sql()

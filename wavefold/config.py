@@ -110,6 +110,9 @@ MIN_REPORT_SALARY = 5000.0
 # Country studied by the published findings.
 DEFAULT_SEGMENT_COUNTRY = "Taiwan"
 
+# The question that asks for the country of residence, per wave.
+COUNTRY_CODES: dict[int, str] = {2020: "q3", 2021: "q3", 2022: "q4"}
+
 # Wave-over-wave trend reports: topic -> question code per wave.
 TREND_TOPICS: dict[str, dict[int, str]] = {
     "job_titles": {2020: "q5", 2021: "q5", 2022: "q23"},

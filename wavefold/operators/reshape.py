@@ -159,41 +159,43 @@ def extra_copies(exports: Mapping[int, DataFrame], keys: DataFrame) -> DataFrame
     return out.join(keys.select(*RESPONDENT, *ROW_KEY), [*RESPONDENT, *ROW_KEY], "left_anti")
 
 
-def respondent_ids(keys: DataFrame) -> DataFrame:
-    """Ordinal within the wave in export order, and a dense id across waves.
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Adds `ordinal`, each row's position from 1 among the rows of its wave (the first column of
+    `order`), and `earlier`, how many rows earlier waves have.
 
-    Export order is submitted_at, then response_uid. Respondents are range
-    partitioned on (wave, submitted_at, uid), which splits evenly even when many
+    Rows are range partitioned on all of `order`, which splits evenly even when many
     share one timestamp, and sorted within each partition. The sorted rows are
     checkpointed to the shared checkpoint folder so that partition membership
     and row positions are fixed; each row's ordinal is then the count of its
     wave's rows in earlier partitions plus its position in its own. Only one
-    row per (partition, wave) is aggregated, so ids never depend on how the
+    row per (partition, wave) is aggregated, so ordinals never depend on how the
     files are split and no step holds a whole wave in one task.
     """
-    order = ["surveyed_in", "submitted_at", "response_uid"]
-    shared_dir(keys.sparkSession)
-    ordered = (keys.repartitionByRange(*order)
+    wave = order[0]
+    shared_dir(rows.sparkSession)
+    ordered = (rows.repartitionByRange(*order)
                .sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    blocks = (ordered.groupBy("_part", "surveyed_in")
+    blocks = (ordered.groupBy("_part", wave)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")))
-    in_wave = Window.partitionBy("surveyed_in").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    in_wave = Window.partitionBy(wave).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(in_wave), F.lit(0)))
-    wave_sizes = blocks.groupBy("surveyed_in").agg(F.sum("_n").alias("_wave_n"))
-    earlier = Window.orderBy("surveyed_in").rowsBetween(Window.unboundedPreceding, -1)
-    wave_base = wave_sizes.select("surveyed_in", F.coalesce(F.sum("_wave_n").over(earlier), F.lit(0)).alias("_base"))
-    blocks = blocks.join(wave_base, "surveyed_in")
+    wave_sizes = blocks.groupBy(wave).agg(F.sum("_n").alias("_wave_n"))
+    before = Window.orderBy(wave).rowsBetween(Window.unboundedPreceding, -1)
+    wave_base = wave_sizes.select(wave, F.coalesce(F.sum("_wave_n").over(before), F.lit(0)).alias("_base"))
+    blocks = blocks.join(wave_base, wave)
     # blocks has at most (partitions x waves) rows, a bound known before it is built.
-    ids = ordered.join(F.broadcast(blocks), ["_part", "surveyed_in"])
+    placed = ordered.join(F.broadcast(blocks), ["_part", wave])
     ordinal = F.col("_before") + (F.col("_pos") - F.col("_first_pos")) + F.lit(1)
-    return ids.select(
-        *RESPONDENT, "submitted_at", *ROW_KEY,
-        ordinal.cast("bigint").alias("ordinal"),
-        (F.col("_base") + ordinal - F.lit(1)).cast("bigint").alias("id"),
-    )
+    return placed.select(*rows.columns, ordinal.cast("bigint").alias("ordinal"), F.col("_base").cast("bigint").alias("earlier"))
+
+
+def respondent_ids(keys: DataFrame) -> DataFrame:
+    """Ordinal within the wave in export order (submitted_at, then response_uid), and a dense id across waves."""
+    ids = numbered(keys, ["surveyed_in", "submitted_at", "response_uid"])
+    return ids.select(*RESPONDENT, "submitted_at", *ROW_KEY, "ordinal", (F.col("earlier") + F.col("ordinal") - 1).alias("id"))
 
 
 def pivot_first_values(long: DataFrame, keys: Sequence[str], names: Sequence[str],

@@ -197,3 +197,26 @@ def written_in_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("written_in"),
         F.count_distinct("response").alias("distinct_texts"),
         stats.exact_median(F.length("response")).alias("median_chars"))
+
+
+def wave_retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a country's panel members in one wave take part again in the next.
+
+    One aggregate per person gathers all waves, so no wave is joined with another. Of several
+    submissions in a wave, the one with the highest id names the country.
+    """
+    s = Survey(spark, tables_dir)
+    links = s.table("panel_links").select(F.col("wave").alias("surveyed_in"), "response_uid", "person_id")
+    linked = (links.join(s.respondent_ids.select(*RESPONDENT, "id"), list(RESPONDENT))
+              .join(s.single_choices(["country"]), ["id", "surveyed_in"]))
+    waves = sorted(s.waves)
+    people = linked.groupBy("person_id").agg(*[
+        F.max(F.when(F.col("surveyed_in") == w, F.struct("id", "country"))).alias(f"in_{w}") for w in waves])
+    steps = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("from_wave"), F.lit(b).alias("to_wave"), F.col(f"in_{a}").alias("here"), F.col(f"in_{b}").alias("later"))
+        for a, b in zip(waves, waves[1:])]))
+    counts = (people.select(steps.alias("step")).select("step.*").where("here.country IS NOT NULL")
+              .groupBy(F.col("here.country").alias("country"), "from_wave", "to_wave")
+              .agg(F.count(F.lit(1)).alias("members"), F.count("later").alias("retained"),
+                   F.count_if(F.col("later.country") == F.col("here.country")).alias("retained_in_country")))
+    return counts.withColumn("retention_pct", X.share_pct(F.col("retained"), F.col("members")))

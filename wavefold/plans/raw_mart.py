@@ -6,16 +6,24 @@ and returns a DataFrame; the build functions also write the mart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavefold import config
+from wavefold.functions import expressions as X
+from wavefold.operators import catalog as C
+from wavefold.operators.joins import checked_broadcast
+from wavefold.operators.reshape import numbered
 from wavefold.plans.survey import SchemaMismatch, Survey
 from wavefold.sources import tables
+from wavefold.sources.csv import record_cells, record_headers
 from wavefold.sources.store import MartStore, mart_root
 
 RAW_MART = "raw"
+CSV_MART = "raw_csv"
 RAW_TABLES = ("questions", "responses")
 
 
@@ -34,8 +42,9 @@ def aggregate_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     return count_by_stem(counted.withColumnRenamed("responded_in", "surveyed_in"), questions)
 
 
-def count_by_stem(counted: DataFrame, questions: DataFrame) -> DataFrame:
-    """Counts keyed (surveyed_in, question_index, response, _n) spread over the stems of their code.
+def count_by_stem(counted: DataFrame, questions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counts keyed (surveyed_in, question_index, response, _n) spread over the stems of their code,
+    separately for each value of the `by` columns.
 
     The question table has at most one row per header catalog row, so it is
     broadcast without a size job.
@@ -44,15 +53,15 @@ def count_by_stem(counted: DataFrame, questions: DataFrame) -> DataFrame:
         F.col("question_index").alias("_qi"), F.col("question_type").alias("_qt"),
         "question_description", F.col("surveyed_in").alias("_wave")))
     joined = counted.join(q, (F.col("surveyed_in") == F.col("_wave")) & (F.col("question_index") == F.col("_qi")))
-    return aggregate_counted(joined.select("surveyed_in", "question_description", "response", "_qi", "_qt", "_n"))
+    return aggregate_counted(joined.select(*by, "surveyed_in", "question_description", "response", "_qi", "_qt", "_n"), by)
 
 
-def aggregate_counted(counted: DataFrame) -> DataFrame:
+def aggregate_counted(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Final answer counts from counts keyed by (wave, stem, answer, code, type)."""
-    agg = counted.groupBy("surveyed_in", "question_description", "response").agg(
+    agg = counted.groupBy(*by, "surveyed_in", "question_description", "response").agg(
         F.sum("_n").cast("bigint").alias("response_count"), F.min(F.struct("_qi", "_qt")).alias("_m"))
     return agg.select(
-        "surveyed_in", F.col("_m._qi").alias("question_index"), F.col("_m._qt").alias("question_type"),
+        *by, "surveyed_in", F.col("_m._qi").alias("question_index"), F.col("_m._qt").alias("question_type"),
         "question_description", "response", "response_count")
 
 
@@ -78,12 +87,13 @@ def topic_table(spark: SparkSession, topics: dict[str, dict[int, str]]) -> DataF
     return tables.local_frame(spark, [("topic", "string"), ("_wave", "int"), ("_code", "string")], rows)
 
 
-def tagged_trends(aggregated: DataFrame, topics: dict[str, dict[int, str]] = config.TREND_TOPICS) -> DataFrame:
+def tagged_trends(aggregated: DataFrame, topics: dict[str, dict[int, str]] = config.TREND_TOPICS,
+                  by: Sequence[str] = ()) -> DataFrame:
     """All trend topics in one pass over the counts, tagged by topic."""
     t = F.broadcast(topic_table(aggregated.sparkSession, topics))
     joined = aggregated.join(t, (F.col("surveyed_in") == F.col("_wave")) & (F.col("question_index") == F.col("_code")))
-    return joined.select("topic", "surveyed_in", "question_type", "response", "response_count").orderBy(
-        "topic", "surveyed_in", "response_count")
+    return joined.select(*by, "topic", "surveyed_in", "question_type", "response", "response_count").orderBy(
+        *by, "topic", "surveyed_in", "response_count")
 
 
 def schema_problems(survey: Survey) -> DataFrame:
@@ -181,26 +191,66 @@ def build_raw_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_raw_mart(spark, store)
 
 
+def import_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds a raw mart from the second collection site's CSV records; returns its responses.
+
+    Respondents are numbered by their place in the wave's file. Equal records are different
+    respondents, since nothing in the file tells them apart.
+    """
+    records = tables.read_table(spark, tables_dir, "csv_exports").select("wave", "record_id", "record")
+    places = numbered(records.select("wave", "record_id"), ["wave", "record_id"]).drop("earlier")
+    records = records.join(places, ["wave", "record_id"]).select("wave", "ordinal", "record")
+    catalog = C.column_catalog(record_headers(records))
+    width = catalog.agg(F.max("position")).first()[0] or 0
+    cells = record_cells(records.where("ordinal > 2"), width).where(X.answered(F.col("cell")))
+    codes = checked_broadcast(C.raw_question_index(catalog).select("wave", "position", "raw_index"))
+    store = MartStore(spark, mart_root(spark, CSV_MART, tables_dir))
+    store.write("questions", C.raw_question_catalog(catalog), partition_by="surveyed_in")
+    store.write("responses", cells.join(codes, ["wave", "position"]).select(
+        (F.col("ordinal") - 2).alias("respondent_id"), F.col("raw_index").alias("question_index"),
+        F.col("cell").alias("response"), F.col("wave").alias("responded_in")), partition_by="responded_in")
+    return load_raw_mart(spark, store)
+
+
 def aggregated_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The named answer-count view over the freshly built raw mart."""
     build_raw_mart(spark, tables_dir)
     return spark.table("aggregated_responses")
 
 
-def answer_counts(spark: SparkSession, tables_dir: str, pairs: dict[int, str]) -> DataFrame:
-    """Answer counts of one question per wave, straight from its export columns (no mart write).
+def count_cells(s: Survey, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Answer counts per question text, straight from export cells (no mart write).
 
     Cells are counted per (wave, column, answer) before any join, so the
     column and stem lookups only see counted rows.
     """
-    s = Survey(spark, tables_dir)
-    s.require_catalogued()
-    per_column = s.cells_of(pairs).groupBy("surveyed_in", "column_code", "cell").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = cells.groupBy(*by, "surveyed_in", "column_code", "cell").agg(F.count(F.lit(1)).alias("_n"))
     coded = per_column.join(s.column_map, (F.col("surveyed_in") == F.col("wave"))
                             & (F.col("column_code") == F.col("cmap_code")))
-    per_code = coded.groupBy("surveyed_in", F.col("raw_index").alias("question_index"),
+    per_code = coded.groupBy(*by, "surveyed_in", F.col("raw_index").alias("question_index"),
                              F.col("cell").alias("response")).agg(F.sum("_n").alias("_n"))
-    return count_by_stem(per_code, s.raw_question_catalog)
+    return count_by_stem(per_code, s.raw_question_catalog, by)
+
+
+def answer_counts(spark: SparkSession, tables_dir: str, pairs: dict[int, str]) -> DataFrame:
+    """Answer counts of one question per wave, which reads that question's export columns alone."""
+    s = Survey(spark, tables_dir)
+    s.require_catalogued()
+    return count_cells(s, s.cells_of(pairs))
+
+
+def country_trends(spark: SparkSession, tables_dir: str, country: str | None = None) -> DataFrame:
+    """The six trend reports of each country by itself, or of one country.
+
+    The country is the respondent's own answer, without recodes. It travels with the cells from
+    the wide row, so one pass counts all countries and nothing is joined per respondent.
+    """
+    s = Survey(spark, tables_dir)
+    s.require_catalogued()
+    asked = {w: {"country": s.raw_answer(w, config.COUNTRY_CODES[w])} for w in s.waves}
+    cells = s.cells_of(*config.TREND_TOPICS.values(), row_flags=asked)
+    cells = cells.where(F.col("country").isNotNull() if country is None else F.col("country") == country)
+    return tagged_trends(count_cells(s, cells, by=["country"]), by=["country"])
 
 
 def _trend(topic: str):
@@ -251,8 +301,8 @@ def replace_wave_answers(spark: SparkSession, tables_dir: str, wave: int = 2022)
         write_raw_mart(Survey(spark, tables_dir), store)
     one = Survey(spark, tables_dir, waves=(wave,))
     require_matching_schemas(one)
-    store.replace_partition("questions", one.raw_question_catalog, "surveyed_in", wave)
-    store.replace_partition("responses", one.raw_responses, "responded_in", wave)
+    store.replace_partitions({"questions": (one.raw_question_catalog, "surveyed_in"),
+                              "responses": (one.raw_responses, "responded_in")}, wave)
     return load_raw_mart(spark, store)
 
 

@@ -1,73 +1,5 @@
 -- Curated answer counts per question, answer and wave, with all-waves totals.
-WITH cells AS (
-  SELECT DISTINCT * FROM (
-    SELECT 2020 AS surveyed_in, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at, time_from_start_to_finish_seconds) FROM wave2020_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell)
-    UNION ALL
-    SELECT 2021 AS surveyed_in, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at, time_from_start_to_finish_seconds) FROM wave2021_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell)
-    UNION ALL
-    SELECT 2022 AS surveyed_in, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at, duration_in_seconds) FROM wave2022_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell))
-  WHERE cell IS NOT NULL AND cell NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')),
-people AS (
-  SELECT DISTINCT 2020 AS surveyed_in, response_uid, submitted_at FROM wave2020_export
-  UNION ALL SELECT DISTINCT 2021, response_uid, submitted_at FROM wave2021_export
-  UNION ALL SELECT DISTINCT 2022, response_uid, submitted_at FROM wave2022_export),
-numbered AS (
-  SELECT surveyed_in, response_uid,
-         row_number() OVER (PARTITION BY surveyed_in ORDER BY submitted_at, response_uid) AS ordinal
-  FROM people),
-bases AS (
-  SELECT surveyed_in,
-         coalesce(sum(n) OVER (ORDER BY surveyed_in ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base
-  FROM (SELECT surveyed_in, count(*) AS n FROM people GROUP BY surveyed_in)),
-ids AS (
-  SELECT n.surveyed_in, n.response_uid, CAST(b.base + n.ordinal - 1 AS BIGINT) AS id
-  FROM numbered n JOIN bases b USING (surveyed_in)),
-catalog AS (
-  SELECT wave, column_code,
-         CASE WHEN len(string_split(column_code, '_')) = 1 THEN column_code
-              ELSE string_split(column_code, '_')[1]
-                   || CASE WHEN contains('abcdefghijklmnopqrstuvwxyz', string_split(column_code, '_')[2])
-                           THEN string_split(column_code, '_')[2] ELSE '' END END AS question_code,
-         CASE WHEN len(string_split(column_code, '_')) = 1 THEN 'Single Choice' ELSE 'Multiple selection' END
-             AS question_type,
-         CASE WHEN strpos(question_text, ' - ') > 0 THEN question_text[1:strpos(question_text, ' - ') - 1]
-              ELSE question_text END AS stem
-  FROM wave_columns),
-codes AS (
-  SELECT 2020 AS wave, code_2020 AS code, name, question_type, category, sort_order FROM question_crosswalk
-  UNION ALL SELECT 2021, code_2021, name, question_type, category, sort_order FROM question_crosswalk
-  UNION ALL SELECT 2022, code_2022, name, question_type, category, sort_order FROM question_crosswalk),
-names AS (
-  SELECT wave, code, arg_min(name, (sort_order, name)) AS name
-  FROM codes WHERE code IS NOT NULL AND code <> '-' GROUP BY wave, code),
-mapped AS (
-  SELECT c.wave, c.column_code, c.question_type, c.stem, coalesce(n.name, c.question_code) AS question_index
-  FROM catalog c LEFT JOIN names n ON c.wave = n.wave AND c.question_code = n.code),
-long AS (
-  SELECT i.id, c.surveyed_in, c.response_uid, m.question_index, c.cell AS response
-  FROM cells c JOIN ids i USING (surveyed_in, response_uid)
-  JOIN mapped m ON c.surveyed_in = m.wave AND c.column_code = m.column_code),
-titled AS (
-  SELECT DISTINCT id FROM long WHERE surveyed_in = 2022 AND question_index = 'job_title'),
-promoted AS (
-  SELECT l.id, l.surveyed_in,
-         CASE WHEN l.surveyed_in = 2022 AND l.question_index = 'q5' AND l.response = 'Yes' AND t.id IS NULL
-              THEN 'job_title' ELSE l.question_index END AS question_index,
-         CASE WHEN l.surveyed_in = 2022 AND l.question_index = 'q5' AND l.response = 'Yes' AND t.id IS NULL
-              THEN 'Student' ELSE l.response END AS response,
-         l.response AS raw_response
-  FROM long l LEFT JOIN titled t ON l.id = t.id),
-rules AS (
-  SELECT rule_set, source, target FROM rule_book WHERE rule_set IN (SELECT name FROM question_crosswalk)),
-recoded AS (
-  SELECT p.id, p.surveyed_in, p.question_index, coalesce(r.target, p.response) AS response
-  FROM promoted p LEFT JOIN rules r ON p.question_index = r.rule_set AND p.response = r.source),
+-- curated_tables to recoded
 canon AS (
   SELECT * FROM recoded WHERE question_index IN (SELECT name FROM question_crosswalk))
 SELECT question_index, response, surveyed_in, count(*) AS count FROM canon GROUP BY question_index, response, surveyed_in

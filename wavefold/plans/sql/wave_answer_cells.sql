@@ -1,17 +1,3 @@
 -- Every answered cell of the three exports, each submission once.
-WITH cells AS (
-  SELECT DISTINCT * FROM (
-    SELECT 2020 AS surveyed_in, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at) FROM wave2020_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell)
-    UNION ALL
-    SELECT 2021, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at) FROM wave2021_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell)
-    UNION ALL
-    SELECT 2022, response_uid, column_code, cell FROM (
-      UNPIVOT (SELECT * EXCLUDE (submitted_at) FROM wave2022_export) ON COLUMNS(* EXCLUDE (response_uid))
-      INTO NAME column_code VALUE cell))
-  WHERE cell IS NOT NULL AND cell NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
-        '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'))
+-- raw_tables to cells
 SELECT surveyed_in, response_uid, column_code, cell FROM cells

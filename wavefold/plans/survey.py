@@ -153,19 +153,25 @@ class Survey:
         """Every answered cell, duration included, each submission once (wave_answer_cells)."""
         return S.raw_cells(self.exports, extra=self.extra_copies)
 
-    def cells_of(self, pairs: dict[int, str]) -> DataFrame:
-        """Answered cells of the columns that count towards one raw question per wave.
+    def cells_of(self, *questions: dict[int, str], row_flags: dict[int, dict[str, Column]] | None = None) -> DataFrame:
+        """Answered cells of the columns that count towards raw questions, each given as a code per wave.
 
         Answers are reported per question text, under its smallest code. So every column counts
         whose code shares a text with the question's code, and no other column is read.
         """
         codes = self.raw_question_catalog.select("surveyed_in", "question_index", "question_description").collect()
-        only = {}
-        for wave, code in pairs.items():
+        only: dict[int, set[str]] = {}
+        for wave, code in (pair for q in questions for pair in q.items()):
             stems = {r.question_description for r in codes if r.surveyed_in == wave and r.question_index == code}
             shared = {r.question_index for r in codes if r.surveyed_in == wave and r.question_description in stems}
-            only[wave] = {r.column_code for r in self.header_index if r.wave == wave and r.raw_index in shared}
-        return S.raw_cells(self.exports, only=only, extra=self.extra_copies)
+            only.setdefault(wave, set()).update(r.column_code for r in self.header_index if r.wave == wave and r.raw_index in shared)
+        return S.raw_cells(self.exports, only=only, extra=self.extra_copies, row_flags=row_flags)
+
+    def raw_answer(self, wave: int, code: str) -> Column:
+        """A wide row's unchanged answer to a single-choice question of its wave; null if it has none."""
+        cells = [F.col(f"`{r.column_code}`").cast("string") for r in self.header_index if r.wave == wave and r.raw_index == code]
+        nothing = F.lit(None).cast("string")
+        return F.greatest(nothing, nothing, *(F.when(X.answered(c), c) for c in cells))
 
     @cached_property
     def uncatalogued_columns(self) -> list[str]:
@@ -293,10 +299,18 @@ class Survey:
     def wide_profile(self) -> DataFrame:
         """The profile straight from the exports, whose rows are respondents already: no unpivot.
 
-        It has every respondent with an answer besides the duration. The student rewrite comes
-        first, then the rules, which the rule book keeps few.
+        It has every respondent with an answer besides the duration.
         """
-        names, flags = self.single_choice_names(), self.student_flags()
+        out = self.single_choices(self.single_choice_names(), answered_only=True)
+        return out.withColumn("job_title_group", X.membership_group(F.col("job_title")))
+
+    def single_choices(self, names: list[str], answered_only: bool = False) -> DataFrame:
+        """(id, surveyed_in, one column per named single-choice question), read from those columns alone.
+
+        The student rewrite comes first, then the rules, which the rule book keeps few. With
+        `answered_only`, respondents who answered nothing in the whole questionnaire are left out.
+        """
+        flags = self.student_flags()
         rules: dict[str, list[Column]] = {}
         for r in R.answer_rules(self.rule_book, self.crosswalk).collect():
             rules.setdefault(r.rule_set, []).extend((F.lit(r.source), F.lit(r.target)))
@@ -314,10 +328,12 @@ class Survey:
                     given = [F.coalesce(F.create_map(*rules[name])[g], g) for g in given]
                 nothing = F.lit(None).cast("string")
                 answers.append(F.greatest(nothing, nothing, *given).alias(name))
-            people = rows.where(S.any_answered(columns)).select("id", F.lit(wave).cast("int").alias("surveyed_in"), *answers)
+            if answered_only:
+                rows = rows.where(S.any_answered(columns))
+            people = rows.select("id", F.lit(wave).cast("int").alias("surveyed_in"), *answers)
             out = people if out is None else out.unionByName(people)
         self.require_catalogued()
-        return out.withColumn("job_title_group", X.membership_group(F.col("job_title")))
+        return out
 
     def language_options(self, question: str = "prog_lang") -> list[str]:
         """Option labels of a multi-select question, from the header texts (bounded by the catalog)."""

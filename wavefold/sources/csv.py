@@ -14,12 +14,19 @@ with the smallest position within that file.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavefold import config
+from wavefold.sources import tables
+
+#: Quotes are doubled; line breaks and blanks in a field belong to it. One value is one record.
+RECORD_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE"}
 
 
 def _read(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -69,3 +76,29 @@ def scan_lookup_csv(spark: SparkSession, path: str, columns: dict[str, str], enc
 def scan_encoded_csv(spark: SparkSession, path: str, encoding: str, columns: dict[str, str]) -> DataFrame:
     """A lookup CSV in a legacy encoding such as Big5 (needs spark.sql.legacy.javaCharsets for some)."""
     return scan_lookup_csv(spark, path, columns, encoding)
+
+
+def record_headers(records: DataFrame) -> DataFrame:
+    """The header catalog (wave, position, column_code, question_text) from `records` (wave, ordinal,
+    record), of which each wave's first two are read: its column codes and its question texts.
+
+    Codes are lower-cased. Two records per wave reach the driver.
+    """
+    found: dict[int, dict[int, list[str]]] = {}
+    for r in records.where("ordinal <= 2").select("wave", "ordinal", "record").collect():
+        found.setdefault(r.wave, {})[r.ordinal] = next(csv.reader(io.StringIO(r.record, newline="")), [])
+    rows = [(wave, i, code.lower(), text) for wave, header in sorted(found.items())
+            for i, (code, text) in enumerate(zip_longest(header[1], header.get(2, [])[:len(header[1])]), start=1)]
+    return tables.local_frame(records.sparkSession, [("wave", "int"), ("position", "int"), ("column_code", "string"),
+                                                     ("question_text", "string")], rows)
+
+
+def record_cells(records: DataFrame, width: int) -> DataFrame:
+    """One row per field of each record's CSV text: `position` from 1, and `cell` instead of `record`.
+
+    Fields missing at a record's end are null, and those beyond `width` are ignored.
+    """
+    fields = F.from_csv("record", ", ".join(f"f{i} STRING" for i in range(max(width, 1))), RECORD_OPTIONS)
+    others = [c for c in records.columns if c != "record"]
+    cells = records.select(*others, fields.alias("_fields")).selectExpr(*others, "posexplode(array(_fields.*)) AS (_at, cell)")
+    return cells.select(*others, (F.col("_at") + 1).alias("position"), "cell")

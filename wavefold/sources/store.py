@@ -1,12 +1,13 @@
 """A folder of mart tables that are replaced whole, or one partition at a time.
 
 Each write goes to a fresh snapshot folder and becomes visible only when a
-commit record for it is appended to the table's ``_commits`` log. Readers take
+commit record for it is appended to the store's ``_commits`` log. Readers take
 the latest committed snapshot of each partition, so
 
 * a rerun replaces a table whole without deleting anything first,
 * a run that stops before its commit leaves the previous table readable,
-* replacing one partition (one survey wave) leaves the others untouched.
+* replacing one partition (one survey wave) leaves the others untouched,
+* tables that belong together change in one commit.
 
 Old snapshots stay on disk; removing them is left to the operator's retention
 policy. The store root comes from the session setting ``wavefold.mart.root``,
@@ -32,6 +33,7 @@ from wavefold.sources.tables import local_frame
 MART_ROOT_SETTING = "wavefold.mart.root"
 
 _COMMIT_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("partition_column", T.StringType()),
     T.StructField("partition_value", T.StringType()),
@@ -100,19 +102,19 @@ class MartStore:
     def _table_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _commits_dir(self, name: str) -> str:
-        return os.path.join(self._table_dir(name), "_commits")
+    def _commits_dir(self) -> str:
+        return os.path.join(self.root, "_commits")
 
-    def _commit(self, name: str, records: list[tuple]) -> None:
+    def _commit(self, records: list[tuple]) -> None:
+        """Makes all records (table, version, partition column, value, path) visible at once, as one file."""
         now = time.time_ns()
-        rows = [(v, c, p, path, now) for (v, c, p, path) in records]
         cols = [(f.name, f.dataType.simpleString()) for f in _COMMIT_SCHEMA.fields]
-        (local_frame(self.spark, cols, rows).coalesce(1)
-         .write.mode("append").json(self._commits_dir(name)))
+        (local_frame(self.spark, cols, [(*r, now) for r in records]).coalesce(1)
+         .write.mode("append").json(self._commits_dir()))
 
     def _commits(self, name: str) -> list:
         """Latest commit per partition value; the log holds one small row per commit."""
-        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_dir(name))
+        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_dir()).where(F.col("table") == name)
         latest = (log.groupBy("partition_column", "partition_value")
                   .agg(F.max_by(F.struct("path", "version"), "committed_at_ns").alias("c"))
                   .select("partition_column", "partition_value", "c.path", "c.version"))
@@ -148,20 +150,25 @@ class MartStore:
         if partition_by:
             values = self._written_partitions(snapshot, partition_by)
             previous = {r.partition_value for r in self._commits(name)} if self.exists(name) else set()
-            records = [(version, partition_by, v, os.path.join(snapshot, f"{partition_by}={v}")) for v in values]
+            records = [(name, version, partition_by, v, os.path.join(snapshot, f"{partition_by}={v}")) for v in values]
             # Partitions that the new snapshot lacks become empty.
-            records += [(version, partition_by, v, None) for v in sorted(previous - set(values))]
-            self._commit(name, records)
+            records += [(name, version, partition_by, v, None) for v in sorted(previous - set(values))]
+            self._commit(records)
         else:
-            self._commit(name, [(version, None, None, snapshot)])
-
-    def replace_partition(self, name: str, df: DataFrame, partition_by: str, value) -> None:
-        """Replace the rows of one partition value; other partitions keep their snapshot."""
-        version = _new_version()
-        snapshot = os.path.join(self._table_dir(name), version)
-        part = df.where(F.col(partition_by) == F.lit(value)).drop(partition_by)
-        part.write.mode("errorifexists").parquet(snapshot)
-        self._commit(name, [(version, partition_by, str(value), snapshot)])
+            self._commit([(name, version, None, None, snapshot)])
+
+    def replace_partitions(self, frames: dict[str, tuple[DataFrame, str]], value) -> None:
+        """Replace one partition value of several tables, given as name -> (rows, partition column).
+
+        All snapshots are written before one commit shows them, so no reader finds a new table
+        beside an old one. Other partitions keep their snapshots.
+        """
+        version, records = _new_version(), []
+        for name, (df, column) in frames.items():
+            snapshot = os.path.join(self._table_dir(name), version)
+            df.where(F.col(column) == F.lit(value)).drop(column).write.mode("errorifexists").parquet(snapshot)
+            records.append((name, version, column, str(value), snapshot))
+        self._commit(records)
 
     def read(self, name: str) -> DataFrame:
         """The latest committed rows of the table."""
