@@ -186,8 +186,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     edges = _links(sets, percent)
     found = components(edges).withColumnsRenamed({"node": "first_id"})
-    labelled = classes.join(found, "first_id", "left").select(
-        "key", "key2", F.coalesce("root", "first_id").alias("component_id"))
+    # Written, so that the join below starts from two plain tables and a class with very many copies can be split.
+    labelled = stored(classes.join(found, "first_id", "left").select(
+        "key", "key2", F.coalesce("root", "first_id").alias("component_id")))
     return (summary.join(labelled, ["key", "key2"], "left")
             .select("doc_id", "n_grams", F.when(F.col("n_grams") == 0, F.col("doc_id"))
                     .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
