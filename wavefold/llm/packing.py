@@ -30,21 +30,20 @@ from pyspark.sql import functions as F
 from wavefold.llm.text import slices, stored
 from wavefold.operators.joins import checked_broadcast
 
-BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
-#: Byte-level BPE never merges across these pieces: a word with the blank before it, or a run of blanks.
-_PIECES = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+").findall
 #: How the vocabulary's own pre-tokeniser splits text.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A run of blanks too long for a regular expression that backtracks. The last blank before a word goes with the word.
+_LONG_RUN = 1 << 14
+_LONG_BLANKS = re.compile("[{0}]{{{1},}}(?![^{0}])".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", _LONG_RUN))
 #: Sources with queues of their own; smaller ones share one more queue.
 MAX_QUEUES = 256
 
 
-class TextTokens(dict):
+class TextTokens:
     """Token ids of whole texts by a byte-level BPE file of the tokenizers library, whose ids must follow its
-    merges. Pieces met before are not encoded again. The strings of special tokens are ordinary text."""
+    merges. The strings of special tokens are ordinary text."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         vocabulary = model["vocab"]
@@ -56,18 +55,18 @@ class TextTokens(dict):
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if all(c in byte_of for c in t) and not t.startswith("<|")}
-        self.encode_piece = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.words, self.unsplit = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+                                    for p in (_SPLIT, "(?s).+"))
         self.dtype = np.dtype(np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= 400_000:
-            self.clear()
-        value = self[piece] = array(self.dtype.char, self.encode_piece(piece)).tobytes()
-        return value
-
     def encode(self, text: str) -> bytes:
         """The text's ids, as the bytes of a `dtype` array."""
-        return b"".join(map(self.__getitem__, _PIECES(text)))
+        ids, at = array(self.dtype.char), 0
+        for run in _LONG_BLANKS.finditer(text) if len(text) >= _LONG_RUN else ():
+            ids.extend(self.words(text[at:run.start()]) + self.unsplit(run[0]))
+            at = run.end()
+        ids.extend(self.words(text[at:]))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
