@@ -28,6 +28,8 @@ from wavefold.llm.text import WordHashes, as_bytes, gram_hashes, slices, stored,
 
 #: Grams that one group of the matrix holds at most, but for a single larger set.
 GROUP_GRAMS = 1 << 18
+#: Sets that one group holds on average at most, which bounds the table of overlaps between two groups.
+GROUP_SETS = 1 << 11
 #: Shared leading grams that a link is asked to show, in percent of the set.
 SHARED_PERCENT = 15
 
@@ -128,21 +130,22 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _forest(ids: np.ndarray, links: np.ndarray) -> list[int]:
-    """Which of the links (pairs of places in `ids`) connect what all of them connect."""
-    root = list(range(len(ids)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
+def _forest(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) of the matrix that connect rows and columns as all of its links do: each
+    row or column is visited once and links those that nothing has reached yet."""
+    sides = near, near.T
+    unseen = [np.ones(n, bool) for n in near.shape]
     kept = []
-    for k, (i, j) in enumerate(links.tolist()):
-        x, y = top(i), top(j)
-        if x != y:
-            root[max(x, y)] = min(x, y)
-            kept.append(k)
+    for start in range(len(near)):
+        waiting = [(0, start)] if unseen[0][start] else []
+        unseen[0][start] = False
+        while waiting:
+            side, i = waiting.pop()
+            new = np.flatnonzero(sides[side][i] & unseen[1 - side])
+            unseen[1 - side][new] = False
+            for j in new.tolist():
+                waiting.append((1 - side, j))
+                kept.append((j, i) if side else (i, j))
     return kept
 
 
@@ -153,11 +156,11 @@ def _open(percent: int):
         side = table.column("side").to_numpy()
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1) if (side == 1).any() else left
-        both = _overlaps([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
-        i, j = np.nonzero(100 * both >= percent * (n[left][:, None] + n[right] - both))
-        links = np.stack([left[i], right[j]], axis=1)
-        links = links[_forest(ids, links)]
-        return pa.table({"a": pa.array(ids[links[:, 0]]), "b": pa.array(ids[links[:, 1]])})
+        both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+        # 100 * both >= percent * union, solved for the overlap
+        links = np.array(_forest(both >= -(-percent * (n[left][:, None] + n[right]) // (100 + percent))), np.int64).reshape(-1, 2)
+        a, b = ids[left[links[:, 0]]], ids[right[links[:, 1]]]
+        return pa.table({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
     return run
 
 
@@ -202,7 +205,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     anchors = (cells.groupBy("doc_id").agg(F.max(F.struct("holders", "gram")).alias("anchor"), F.first("n_grams").alias("n_grams"), F.count("*").alias("n"))
                .where(F.col("n") >= _needed("n_grams", percent))
                .withColumn("size", F.floor(F.log("n_grams") * 4)))
-    cuts = anchors.groupBy("anchor", "size").agg(F.ceil(F.sum("n_grams") / GROUP_GRAMS).alias("cuts"))
+    cuts = anchors.groupBy("anchor", "size").agg(F.ceil(F.greatest(F.sum("n_grams") / GROUP_GRAMS, F.count("*") / GROUP_SETS)).alias("cuts"))
     members = stored(anchors.join(cuts, ["anchor", "size"]).select(
         "doc_id", "n_grams", F.xxhash64("anchor", "size", F.pmod(F.xxhash64("doc_id"), "cuts")).alias("group")))
 

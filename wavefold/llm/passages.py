@@ -57,8 +57,11 @@ class _Part:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # the same in both passes
         self.table, self.window = table, window
         docs = table.column("doc_id").fill_null(NOWHERE).to_numpy()
-        self.words = [t.split() for t in as_bytes(table.column("text"))]
-        hashes, self.ends = word_array(self.words, WordHashes())
+        words = [t.split() for t in as_bytes(table.column("text"))]
+        hashes, self.ends = word_array(words, WordHashes())
+        joined = b" ".join(b" ".join(w) for w in words if w)
+        sizes = np.fromiter((len(w) + 1 for ws in words for w in ws), np.int64, self.ends[-1])
+        del words  # many times the size of the text
         self.word_doc = np.repeat(docs, np.diff(self.ends))
         n = max(0, len(hashes) - window + 1)
         self.positions = np.flatnonzero(starts_inside(self.ends, window)[:n])
@@ -69,12 +72,10 @@ class _Part:
         first = np.flatnonzero(new)
         self.run_start = self.positions[first]
         self.run_windows = np.diff(np.append(first, len(new)))
-        self._pack(least[first] % np.uint64(buckets))
+        self._pack(joined, sizes, least[first] % np.uint64(buckets))
 
-    def _pack(self, bucket: np.ndarray) -> None:
+    def _pack(self, joined: bytes, sizes: np.ndarray, bucket: np.ndarray) -> None:
         """Each distinct string of a run once, with the first document that holds it, by bucket."""
-        joined = b" ".join(b" ".join(w) for w in self.words if w)
-        sizes = np.fromiter((len(w) + 1 for ws in self.words for w in ws), np.int64, self.ends[-1])
         at = np.zeros(len(sizes) + 1, np.int64)
         np.cumsum(sizes, out=at[1:])
         begins, finishes = at[self.run_start], at[self.run_start + self.run_windows + self.window - 1] - 1
