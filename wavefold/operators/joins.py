@@ -31,5 +31,5 @@ def key_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replaces exact `source` values of `column` by their `target` (one pass)."""
     a = aliases.select(F.col("source").alias("_src"), F.col("target").alias("_tgt"))
-    joined = df.join(F.broadcast(a), F.col(column) == F.col("_src"), "left")
+    joined = df.join(checked_broadcast(a), F.col(column) == F.col("_src"), "left")
     return joined.withColumn(column, F.coalesce(F.col("_tgt"), F.col(column))).drop("_src", "_tgt")
