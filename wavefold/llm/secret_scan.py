@@ -9,7 +9,9 @@ nearly a byte for each character, or as many as random hexadecimal digits do, is
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -26,7 +28,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")  # a run of fewer digits is no secret, and h
 KINDS = ("assign", "access", "hex", "novel")
 
 _CONTEXT = re.compile(r"key|secret|token|auth|credential|passw|bearer|private|signature", re.I | re.A)
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters that a string has at least to be looked at.
+LEAST = 16
+_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Characters after a telling word in which a string is looked at, and of its surroundings on either side.
 REACH, AROUND = 64, 512
 #: Added bytes for each character: text in random letters and digits, or in random hexadecimal digits.
@@ -64,22 +68,31 @@ class NoveltyScan:
             level=3, dict_data=zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             write_content_size=False, write_checksum=False)
 
-    def added(self, text: str, start: int, end: int) -> int:
-        around = (text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND] + "\n").encode()
-        return len(self.compressor.compress(around + text[start:end].encode())) - len(self.compressor.compress(around))
+    def added(self, around: str, string: str) -> int:
+        known = around.encode()
+        return len(self.compressor.compress(known + string.encode())) - len(self.compressor.compress(known))
+
+    def novel(self, around: str, string: str) -> bool:
+        least = NOVEL_HEX if re.fullmatch("[0-9a-fA-F-]+", string) else NOVEL
+        return (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
+                and self.added(around, string) >= least * len(string))
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
-        checked = 0
-        for word in _CONTEXT.finditer(text):
-            for m in _STRING.finditer(text, max(word.end(), checked)):
-                if m.start() > word.end() + REACH:
-                    break
-                checked = m.end()
-                string = m[0]
-                if any(c.isdigit() for c in string) and any(c.isalpha() for c in string):
-                    least = NOVEL_HEX if re.fullmatch("[0-9a-fA-F-]+", string) else NOVEL
-                    if self.added(text, *m.span()) >= least * len(string):
-                        yield m.span()
+        """Novel strings near telling words. The surroundings are the text without its long strings: a key
+        that stands there twice is no less a key."""
+        words = [m.end() for m in _CONTEXT.finditer(text)]
+        strings = [m.span() for m in _STRING.finditer(text)] if words else []
+        between = [text[a:b] for (_, a), (b, _) in pairwise([(0, 0), *strings, (len(text), 0)])]
+        plain, at = "\n".join(between), -1
+        for (start, end), before in zip(strings, between):
+            at += len(before) + 1
+            i = bisect_right(words, start)
+            starts = [start] if i and start <= words[i - 1] + REACH else []
+            starts += [w for w in words[i:i + 1] if w <= end - LEAST]
+            if starts:
+                around = plain[max(0, at - AROUND):at + AROUND] + "\n"
+                if (first := next((s for s in starts if self.novel(around, text[s:end])), None)) is not None:
+                    yield first, end
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
