@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and strings too novel for what surrounds them.
 
-Names and words repeat; keys do not. Near words such as "token" or "credential", each long
-unbroken string is compressed after its surroundings, by a zstandard compressor primed with a
+Names and words repeat; keys do not. Near words such as "token" or "credential", and near strings that
+follow them, each long unbroken string is compressed after its surroundings, by a zstandard compressor primed with a
 dictionary of common identifiers. The bytes that the string adds are its novelty. A string that adds
 nearly a byte for each character, or as many as random hexadecimal digits do, is reported.
 """
@@ -31,8 +31,14 @@ _CONTEXT = re.compile(r"key|secret|token|auth|credential|passw|bearer|private|si
 #: Characters that a string has at least to be looked at.
 LEAST = 16
 _STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
-#: Characters after a telling word in which a string is looked at, and of its surroundings on either side.
+#: What stands between the marks of a key, up to the next mark, and the lines of it, with line ends as such or written out.
+_BODY = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY[A-Z ]*-----(.*?)-----", re.S)
+_LINE = re.compile(r"(?<!\\)[A-Za-z0-9+/=]+")
+#: Characters after a telling word, or after the string before, in which a string is looked at, and of its
+#: surroundings on either side.
 REACH, AROUND = 64, 512
+#: Characters of a string that are measured at once.
+PART = 128
 #: Added bytes for each character: text in random letters and digits, or in random hexadecimal digits.
 NOVEL, NOVEL_HEX = 0.85, 0.5
 
@@ -69,8 +75,10 @@ class NoveltyScan:
             write_content_size=False, write_checksum=False)
 
     def added(self, around: str, string: str) -> int:
+        """Of a long string each part is measured by itself, as its letters would grow familiar by their number."""
         known = around.encode()
-        return len(self.compressor.compress(known + string.encode())) - len(self.compressor.compress(known))
+        parts = [string[i:i + PART].encode() for i in range(0, len(string), PART)]
+        return sum(len(self.compressor.compress(known + p)) for p in parts) - len(parts) * len(self.compressor.compress(known))
 
     def novel(self, around: str, string: str) -> bool:
         least = NOVEL_HEX if re.fullmatch("[0-9a-fA-F-]+", string) else NOVEL
@@ -78,21 +86,33 @@ class NoveltyScan:
                 and self.added(around, string) >= least * len(string))
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
-        """Novel strings near telling words. The surroundings are the text without its long strings: a key
-        that stands there twice is no less a key."""
+        """Novel strings near telling words, or near a string that was looked at before: keys go on for many
+        lines. The surroundings are the text without its long strings: a key that stands there twice is no
+        less a key, nor is one among other lines of its kind."""
         words = [m.end() for m in _CONTEXT.finditer(text)]
         strings = [m.span() for m in _STRING.finditer(text)] if words else []
+        bodies = [m.span(1) for m in _BODY.finditer(text)] if words else []
         between = [text[a:b] for (_, a), (b, _) in pairwise([(0, 0), *strings, (len(text), 0)])]
-        plain, at = "\n".join(between), -1
+        plain, at, reach, done = "\n".join(between), -1, -1, 0
         for (start, end), before in zip(strings, between):
             at += len(before) + 1
+            if start < done:
+                continue
             i = bisect_right(words, start)
-            starts = [start] if i and start <= words[i - 1] + REACH else []
+            if i:
+                reach = max(reach, words[i - 1] + REACH)
+            starts = [start] if start <= reach else []
             starts += [w for w in words[i:i + 1] if w <= end - LEAST]
             if starts:
+                reach = end + REACH
                 around = plain[max(0, at - AROUND):at + AROUND] + "\n"
                 if (first := next((s for s in starts if self.novel(around, text[s:end])), None)) is not None:
-                    yield first, end
+                    body = bodies[bisect_right(bodies, (end,)) - 1] if bodies else (0, 0)
+                    if body[0] <= first and end <= body[1]:  # all lines of the key, the short last one too
+                        yield from (m.span() for m in _LINE.finditer(text, _STRING.search(text, *body).start(), body[1]))
+                        done = body[1]
+                    else:
+                        yield first, end
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
