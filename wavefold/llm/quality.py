@@ -29,8 +29,10 @@ _PAIRS = list(combinations_with_replacement(range(_P), 2))
 _MEDIAN = 3.357
 #: Spread that each feature has at least, so that one that is mostly zero does not reject all others.
 FLOOR = 0.1
-#: Documents that a group needs for estimates of its own; smaller ones are judged with their language.
+#: Documents that a group needs for estimates of its own; smaller ones are judged with their language or the corpus.
 LEAST_GROUP = 200
+#: Documents by which a language's own medians weigh as much as those of the corpus.
+PRIOR = 10
 STEPS = 4
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -95,9 +97,38 @@ def _distance() -> F.Column:
     return sum(F.pow(sum(F.col("axes")[i * _P + j] * away[j] for j in range(_P)), 2) for i in range(_P))
 
 
+def _medians() -> list[F.Column]:
+    return [F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(_P)]
+
+
+def _centred(rows: DataFrame) -> DataFrame:
+    """The rows with `x` relative to what is usual in their language, so that languages can be compared: where
+    no blanks part the words, for one, all words are long. Medians of few documents lean on the corpus."""
+    judged = rows.where("NOT base_failed")
+    usual = judged.agg(*_medians()).first()
+    own = judged.groupBy("lang").agg(F.count("*").alias("n"), *_medians())
+    weight = F.col("n") / (F.col("n") + PRIOR)
+    middle = F.array(*(F.lit(usual[i]) + weight * (F.col(f"m{i}") - F.lit(usual[i])) for i in range(_P)))
+    away = [F.col("x")[i] - F.coalesce(F.col("middle")[i], F.lit(usual[i])) for i in range(_P)]
+    return rows.join(stored(own.select("lang", middle.alias("middle"))), "lang", "left").withColumn("x", F.array(*away)).drop("middle")
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """For each language and source the `group` whose estimates judge it, and all groups that it is `part_of`:
+    the source, the small sources of the language, the whole language or the corpus, whichever is first large enough."""
+    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    large = F.col("n") >= LEAST_GROUP
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.sum(F.when(large, 0).otherwise(F.col("n"))).alias("n_small"))
+    whole = F.concat(F.lit("all "), "lang")
+    group = (F.when(large, F.col("source")).when(F.col("n_small") >= LEAST_GROUP, F.col("lang"))
+             .when(F.col("n_lang") >= LEAST_GROUP, whole).otherwise("all"))
+    return stored(sizes.join(languages, "lang").select(
+        "lang", "source", group.alias("group"), F.array(F.when(large, F.col("source")).otherwise(F.col("lang")), whole, F.lit("all")).alias("part_of")))
+
+
 def _estimates(rows: DataFrame) -> DataFrame:
     """Centre, axes and scale of each group."""
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(_P)))
+    middle = rows.groupBy("group").agg(*_medians())
     unit = (np.eye(_P) / FLOOR).ravel().tolist()
     found = middle.select("group", F.array(*(f"m{i}" for i in range(_P))).alias("centre"), F.array(*map(F.lit, unit)).alias("axes"))
     for _ in range(STEPS):
@@ -120,7 +151,8 @@ def text_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated windows of three. Of the rest, documents with a squared Mahalanobis `distance` over
     `cutoff` are not kept. Null and empty texts have no words, so they fail. A null language or
     source is a group of its own. Groups under LEAST_GROUP documents are judged with the other
-    small ones of their language, and kept if even those are too few. Repeated rows all count.
+    small ones of their language, if those are too few by the whole language, and else by the whole
+    corpus. Repeated rows all count.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
                        docs[lang_col].cast("string").alias("lang"), docs[source_col].cast("string").alias("source"))
@@ -129,14 +161,13 @@ def text_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
                   .withColumn("x", F.array(*map(F.expr, _FEATURES)))
                   .withColumn("lang", F.to_json(F.array("lang"))).withColumn("source", F.to_json(F.array("lang", "source"))))
-    judged = rows.where("NOT base_failed")
-    sizes = judged.groupBy("lang", "source").count()
-    small = F.when(F.col("count") >= LEAST_GROUP, F.col("source")).otherwise(F.col("lang"))
-    groups = stored(sizes.withColumn("group", small).select("lang", "source", "group"))
-    judged = judged.join(groups, ["lang", "source"])
-    enough = sizes.join(groups, ["lang", "source"]).groupBy("group").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_GROUP)
-    found = _estimates(judged.join(enough, "group", "left_semi").select("group", "x"))
-    out = rows.join(groups, ["lang", "source"], "left").join(found, "group", "left").withColumn("distance", _distance() / F.col("scale"))
+    rows = stored(_centred(rows))
+    groups = _groups(rows)
+    used = groups.select("group").distinct()
+    members = stored(groups.select("lang", "source", F.explode("part_of").alias("group")).join(used, "group", "left_semi"))
+    found = _estimates(rows.where("NOT base_failed").join(members, ["lang", "source"]).select("group", "x"))
+    out = (rows.join(groups.drop("part_of"), ["lang", "source"], "left").join(found, "group", "left")
+           .withColumn("distance", _distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return out.select("doc_id", *_COUNTS, "base_failed", "distance", kept.alias("kept"))
 
