@@ -35,7 +35,7 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A run of blanks too long for a regular expression that backtracks. The last blank before a word goes with the word.
 _LONG_RUN = 1 << 14
 _LONG_BLANKS = re.compile("[{0}]{{{1},}}(?![^{0}])".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", _LONG_RUN))
-#: Sources with queues of their own; smaller ones share one more queue.
+#: Sources with queues of their own, besides those that have a weight; smaller ones share one more queue.
 MAX_QUEUES = 256
 
 
@@ -93,6 +93,31 @@ def _tokenise(path: str, end_id: int):
     return run
 
 
+def _in_turn(batches):
+    """Documents numbered anew, in the order in which they come."""
+    served = 0
+    for batch in batches:
+        counts = batch.column("doc_tokens").to_numpy()
+        before = served + np.cumsum(counts) - counts
+        served += int(counts.sum())
+        columns = {c: batch.column(c) for c in batch.schema.names}
+        yield pa.RecordBatch.from_pydict(columns | {"task": pa.array(np.full(len(counts), TaskContext.get().partitionId())), "before": pa.array(before)})
+
+
+def _interleaved(tokens: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Documents of many sources as those of one named `name`, ordered by the fraction of their source that is
+    served before them. Each source has a point of its own within its documents that counts, or else all
+    sources of a single document would come at once."""
+    source = Window.partitionBy("source")
+    before = source.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("source", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("task_at"), F.sum("n").over(source).alias("total"))
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    order = ["served", "source", "task", "before"]
+    rows = tokens.join(counts, ["source", "task"]).withColumn("served", (F.col("task_at") + F.col("before") + point * F.col("doc_tokens")) / F.col("total"))
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("source", F.lit(name))
+    return rows.select(tokens.columns).mapInArrow(_in_turn, tokens.schema)
+
+
 @dataclass
 class Mixture:
     """How far each queue is served once `x` tokens of the corpus are packed: by weight, until it is empty."""
@@ -211,7 +236,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     tokens = stored(texts.mapInArrow(_tokenise(tokenizer_path, end_id),
                                      "doc_id long, source string, task long, before long, doc_tokens long, ids binary"))
     counts = stored(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n")))
-    largest = [r.source for r in counts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect()]
+    sizes = counts.groupBy("source").agg(F.sum("n").alias("n"))
+    largest = [r.source for r in sizes.orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect()]
+    if weights:
+        largest += [r.source for r in sizes.where(F.col("source").isin(*weights)).orderBy("source").collect() if r.source not in largest]
+    alone = F.col("source").isin(*largest)
+    if (rest := sizes.where(~alone).agg(F.min("source")).first()[0]) is not None:
+        tokens = tokens.where(alone).unionByName(stored(_interleaved(tokens.where(~alone), counts.where(~alone), rest)))
+        counts = stored(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n")))
     number = F.coalesce(F.array_position(F.array(*map(F.lit, largest)).cast("array<string>"), F.col("source")), F.lit(0)).cast("long")
     order = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("queue", number).withColumn("task_at", F.coalesce(F.sum("n").over(order), F.lit(0)))
