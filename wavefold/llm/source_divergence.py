@@ -22,7 +22,7 @@ from wavefold.operators.joins import checked_broadcast
 #: Letters and all characters beyond ASCII make terms; A-Z become a-z, everything else a blank.
 _TO_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Distinct terms, and counts, that a task holds before it sends them on.
-HELD_TERMS, HELD_COUNTS = 300_000, 3_000_000
+HELD_TERMS, HELD_COUNTS = 200_000, 1_500_000
 #: Counts in one block of terms, and cells of the table that compares all sources on some of them.
 BLOCK_COUNTS, TABLE_CELLS = 1 << 20, 1 << 20
 _COUNTS = "lang string, source string, digest long, n long, docs long, term string"
@@ -109,7 +109,7 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
         found = stored(found.join(checked_broadcast(clashes), "digest", "left")
                        .withColumn("digest", F.when(F.col("clash"), F.xxhash64("term", "digest")).otherwise(F.col("digest"))).drop("clash"))
 
-    counts = stored(found.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")).join(common, ["lang", "digest"]))
+    counts = stored(found.join(common, ["lang", "digest"]).groupBy("lang", "source", "digest", "n_lang").agg(F.sum("n").alias("n")))
     langs = common.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("lang_total"))
     groups = (texts.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(langs, "lang", "left").fillna(0, ["total", "n_terms", "lang_total"])
