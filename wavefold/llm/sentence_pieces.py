@@ -3,8 +3,9 @@
 The model file is a protocol buffer. Its pieces, scores and settings are read from the wire format
 and rebuilt as a tokenizers pipeline: normaliser, blank marker, unigram scores or byte-pair merges,
 and byte fallback. Where no piece of a model reaches across a word's start, words are encoded on
-their own, each distinct word once in a task and in multithreaded batches; the sentencepiece
-library then encodes the same words, and each text says whether both agree on all of it.
+their own, each distinct word once in a task and in multithreaded batches. The sentencepiece
+library normalises the same texts and encodes the same words, and each text says whether both agree on
+all of it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
+#: Words encoded in one call, words whose ids a task remembers, and the text it looks at together.
+CALL_WORDS, KNOWN_WORDS, TEXT_BYTES = 10_000, 150_000, 1 << 20
 
 
 def wire_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -120,41 +123,57 @@ class PieceModel:
 
 
 class PieceCodec:
-    """Encodes and decodes texts by one model file."""
+    """Encodes and decodes texts by one model file; what only encoding needs is loaded when it begins."""
 
     def __init__(self, data: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        self.model = PieceModel.parse(data)
-        self.tokenizer, self.normalise = self.model.tokenizer(), self.model.normaliser()
-        self.peer = SentencePieceProcessor(model_proto=data)
+        self.data, self.model = data, PieceModel.parse(data)
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", p) for p in self.model.pieces)
         self.known: dict[str, bytes] = {}
         self.differ: set[str] = set()
         self.text = [bytes([int(p[3:-1], 16)]) if k == BYTE else b"" if k == CONTROL else " ⁇ ".encode() if k == UNKNOWN
                      else p.replace(MARK, " ").encode() for p, k in zip(self.model.pieces, self.model.kinds)]
 
-    def _words(self, text: str) -> list[str]:
+    @cached_property
+    def tokenizer(self):
+        return self.model.tokenizer()
+
+    @cached_property
+    def normalise(self):
+        return self.model.normaliser()
+
+    @cached_property
+    def peer(self):
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=self.data)
+
+    def _normalised(self, text: str) -> str:
         text = self.normalise(text).replace(" ", MARK)
-        if text and self.model.leading_blank:
-            text = MARK + text
-        return _WORDS(text) if self.by_word else [text]
+        return MARK + text if text and self.model.leading_blank else text
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        """For each text its ids (little-endian unsigned 32-bit) and whether sentencepiece gives the same."""
-        words = [self._words(t) for t in texts]
-        if len(self.known) > 400_000:
-            self.known.clear()
-            self.differ.clear()
-        new = list(set().union(*words).difference(self.known))
-        plain = [w.replace(MARK, " ")[self.model.leading_blank:] for w in new]
-        for word, found, peer in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), self.peer.encode(plain)):
+    def _learn(self, words: list[str]) -> None:
+        """The ids of new words, and whether sentencepiece gives others."""
+        plain = [w[self.model.leading_blank:] for w in words]
+        for word, found, peer in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), self.peer.encode(plain)):
             ids = found.ids
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
             if ids != peer and word != MARK:  # a lone mark has no plain form
                 self.differ.add(word)
-        return [(b"".join(map(self.known.__getitem__, ws)), not self.differ or self.differ.isdisjoint(ws)) for ws in words]
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
+        """For each text its ids (little-endian unsigned 32-bit) and whether sentencepiece agrees: on the
+        normalised text, and on the ids of every word."""
+        normalised = [self._normalised(t) for t in texts]
+        words = [_WORDS(t) if self.by_word else [t] if t else [] for t in normalised]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+            self.differ.clear()
+        new = list(set().union(*words).difference(self.known))
+        for start in range(0, len(new), CALL_WORDS):
+            self._learn(new[start:start + CALL_WORDS])
+        return [(b"".join(map(self.known.__getitem__, ws)), self.peer.normalize(text) == ours and self.differ.isdisjoint(ws))
+                for text, ours, ws in zip(texts, normalised, words)]
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
@@ -173,7 +192,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     empty; an empty text has no ids."""
     def run(batches):
         codec = _codec(model_path)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, same = zip(*codec.encode(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": batch.column("text"),
                                               "token_ids": pa.array(ids, pa.binary()), "parity": pa.array(same)})
