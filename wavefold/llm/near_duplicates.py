@@ -10,8 +10,10 @@ their sets reaches `percent`. The search is exact and never lists pairs of all d
 3. The rest is cut into groups of similar sets: those with the same most common leading gram, which
    most copies of a text keep, and a like size. The matrix holds each group's union of leading grams. Two groups whose unions share
    fewer grams than a link needs stay closed.
-4. Only groups that qualify are opened, pair by pair: one task counts the true overlaps of two
-   bounded groups and returns a spanning forest of the links, not the links themselves.
+4. Only groups that qualify are opened. Groups that lead to each other through qualifying pairs are opened
+   together, so that each set is sent once: a task counts the true overlaps and returns a spanning forest
+   of the links, not the links themselves. Where they are too many for one task, they are opened pair by
+   pair: each with one other at first, and then only sets that this has not connected yet.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from wavefold.llm.components import components
 from wavefold.llm.text import WordHashes, as_bytes, gram_hashes, slices, stored, texts_of, word_array
 
 #: Grams that one group of the matrix holds at most, but for a single larger set.
-GROUP_GRAMS = 1 << 18
+GROUP_GRAMS = 1 << 20
+#: Grams and sets that one task compares with each other at most.
+OPEN_GRAMS, OPEN_SETS = 1 << 22, 1 << 13
 #: Sets that one group holds on average at most, which bounds the table of overlaps between two groups.
 GROUP_SETS = 1 << 11
 #: Shared leading grams that a link is asked to show, in percent of the set.
@@ -117,13 +121,14 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         held[held] = common[column[held]] == grams[held]
         order = np.argsort(column[held], kind="stable")
         sides.append((row[held][order], column[held][order]))
-    out = np.zeros((len(left), len(right)), np.float32)
+    exact = np.float32 if len(common) < 1 << 24 else np.float64
+    out = np.zeros((len(left), len(right)), exact)
     width = max(256, (1 << 22) // max(len(left), len(right)))
     for start in range(0, len(common), width):
         blocks = []
         for sets, (row, column) in zip((left, right), sides):
             a, b = np.searchsorted(column, (start, start + width))
-            block = np.zeros((len(sets), min(width, len(common) - start)), np.float32)
+            block = np.zeros((len(sets), min(width, len(common) - start)), exact)
             block[row[a:b], column[a:b] - start] = 1
             blocks.append(block)
         out += blocks[0] @ blocks[1].T
@@ -156,9 +161,13 @@ def _open(percent: int):
         side = table.column("side").to_numpy()
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1) if (side == 1).any() else left
-        both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
-        # 100 * both >= percent * union, solved for the overlap
-        links = np.array(_forest(both >= -(-percent * (n[left][:, None] + n[right]) // (100 + percent))), np.int64).reshape(-1, 2)
+        near = np.zeros((len(left), len(right)), bool)
+        for start in range(0, len(left), 1024):
+            some = left[start:start + 1024]
+            both = _overlaps([sets[i] for i in some], [sets[i] for i in right])
+            # 100 * both >= percent * union, solved for the overlap
+            near[start:start + 1024] = both >= -(-percent * (n[some][:, None] + n[right]) // (100 + percent))
+        links = np.array(_forest(near), np.int64).reshape(-1, 2)
         a, b = ids[left[links[:, 0]]], ids[right[links[:, 1]]]
         return pa.table({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
     return run
@@ -212,15 +221,42 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     group = members.groupBy("group").agg(F.min("n_grams").alias("least"), F.max("n_grams").alias("most"), F.count("*").alias("n"))
     matrix = cells.select("doc_id", "gram").join(members, "doc_id").select("gram", "group").distinct().join(group, "group")
     other = matrix.toDF(*(f"{c}_b" for c in matrix.columns))
-    opened = (matrix.join(other, F.expr(f"""gram = gram_b AND group < group_b
+    pairs = stored(matrix.join(other, F.expr(f"""gram = gram_b AND group < group_b
                   AND 100 * most >= {percent} * least_b AND 100 * most_b >= {percent} * least"""))
               .groupBy("group", "group_b").agg(F.count("*").alias("shared"), F.first(F.least("least", "least_b")).alias("least"))
               .where(F.expr(f"shared >= {_shared_sql('least')}")).select("group", "group_b"))
-    opened = stored(opened.union(group.where("n > 1").select("group", F.col("group").alias("group_b"))))
-    sides = opened.select("group", "group_b", F.col("group").alias("own"), F.lit(0).alias("side")).union(
-        opened.where("group <> group_b").select("group", "group_b", F.col("group_b").alias("own"), F.lit(1).alias("side")))
-    rows = (sides.join(members.select("doc_id", F.col("group").alias("own")), "own")
-            .join(sets.select("doc_id", "n_grams", "grams"), "doc_id"))
+
+    joined = components(pairs.toDF("a", "b")).toDF("group", "root")
+    members = members.join(joined, "group", "left").withColumn("cluster", F.coalesce("root", "group")).drop("root")
+    clusters = (members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_grams").alias("n_all"))
+                .select("cluster", "n", F.expr(f"n_all <= {OPEN_GRAMS} AND n <= {OPEN_SETS}").alias("whole")))
+    members = stored(members.join(clusters.where("n > 1"), "cluster"))
+    together = (members.where("whole").select("doc_id", F.col("cluster").alias("group"), F.col("cluster").alias("group_b"), F.lit(0).alias("side"))
+                .join(sets.select("doc_id", "n_grams", "grams"), "doc_id"))
+    found = together.groupBy("group", "group_b").applyInArrow(_open(percent), "a long, b long")
+    members = members.where("NOT whole").select("doc_id", "group")
+    if members.isEmpty():
+        return found
+
+    large = members.groupBy("group").agg(F.count("*").alias("n"))
+    pairs = pairs.join(large.select("group"), "group", "left_semi")
+    first = stored(pairs.groupBy("group_b").agg(F.min("group").alias("group")).select("group", "group_b")
+                   .union(large.where("n > 1").select("group", F.col("group").alias("group_b"))))
+    links = stored(_opened(first, members.withColumn("label", F.col("doc_id")), sets, percent))
+    labels = components(links).toDF("doc_id", "root")
+    members = stored(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("root", "doc_id")).drop("root"))
+    return found.union(links).union(_opened(pairs.join(first, ["group", "group_b"], "left_anti"), members, sets, percent))
+
+
+def _opened(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the members of each pair of groups, or of a group paired with itself. A set isn't
+    sent where all it could link with has its label already."""
+    labels = members.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    sides = pairs.select("group", "group_b", F.col("group").alias("own"), F.col("group_b").alias("other"), F.lit(0).alias("side")).union(
+        pairs.where("group <> group_b").select("group", "group_b", "group_b", "group", F.lit(1)))
+    rows = (sides.join(labels.withColumnRenamed("group", "other"), "other")
+            .join(members.select("doc_id", "label", F.col("group").alias("own")), "own").where("low < high OR label <> low OR group = group_b")
+            .select("group", "group_b", "side", "doc_id").join(sets.select("doc_id", "n_grams", "grams"), "doc_id"))
     return rows.groupBy("group", "group_b").applyInArrow(_open(percent), "a long, b long")
 
 
