@@ -13,7 +13,8 @@ their sets reaches `percent`. The search is exact and never lists pairs of all d
 4. Only groups that qualify are opened. Groups that lead to each other through qualifying pairs are opened
    together, so that each set is sent once: a task counts the true overlaps and returns a spanning forest
    of the links, not the links themselves. Where they are too many for one task, they are opened pair by
-   pair: each with one other at first, and then only sets that this has not connected yet.
+   pair. There a set is a query: its leading grams go first, and it follows whole only if they overlap enough
+   with those of a set in the other group. Texts that share a common passage and little else stay behind.
 """
 
 from __future__ import annotations
@@ -154,13 +155,36 @@ def _forest(near: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of either group; a group paired with itself stands on both sides."""
+    side = table.column("side").to_numpy()
+    left, right = (np.flatnonzero(side == x) for x in (0, 1))
+    return left, right if (table.column("group").to_numpy() != table.column("group_b").to_numpy()).any() else left
+
+
+def _with_partner(percent: int):
+    """The sets that share enough leading grams with another set of the other side."""
+    def run(table: pa.Table) -> pa.Table:
+        n, leading = table.column("n_grams").to_numpy(), table.column("grams").combine_chunks()
+        grams, ends = leading.flatten().to_numpy().view(np.uint64), leading.offsets.to_numpy() - leading.offsets[0].as_py()
+        left, right = _sides(table)
+        least, kept = _shared(_least_overlap(n, percent)), np.zeros(len(n), bool)
+        sets = [grams[a:b] for a, b in zip(ends, ends[1:])]
+        for start in range(0, len(left), 1024):
+            some = left[start:start + 1024]
+            near = _overlaps([sets[i] for i in some], [sets[i] for i in right]) >= np.maximum(least[some][:, None], least[right])
+            near &= some[:, None] != right
+            kept[some] |= near.any(axis=1)
+            kept[right] |= near.any(axis=0)
+        return table.select(["group", "group_b", "side", "doc_id"]).filter(pa.array(kept))
+    return run
+
+
 def _open(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, n = table.column("doc_id").to_numpy(), table.column("n_grams").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
-        side = table.column("side").to_numpy()
-        left = np.flatnonzero(side == 0)
-        right = np.flatnonzero(side == 1) if (side == 1).any() else left
+        left, right = _sides(table)
         near = np.zeros((len(left), len(right)), bool)
         for start in range(0, len(left), 1024):
             some = left[start:start + 1024]
@@ -239,25 +263,14 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         return found
 
     large = members.groupBy("group").agg(F.count("*").alias("n"))
-    pairs = pairs.join(large.select("group"), "group", "left_semi")
-    first = stored(pairs.groupBy("group_b").agg(F.min("group").alias("group")).select("group", "group_b")
-                   .union(large.where("n > 1").select("group", F.col("group").alias("group_b"))))
-    links = stored(_opened(first, members.withColumn("label", F.col("doc_id")), sets, percent))
-    labels = components(links).toDF("doc_id", "root")
-    members = stored(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("root", "doc_id")).drop("root"))
-    return found.union(links).union(_opened(pairs.join(first, ["group", "group_b"], "left_anti"), members, sets, percent))
-
-
-def _opened(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the members of each pair of groups, or of a group paired with itself. A set isn't
-    sent where all it could link with has its label already."""
-    labels = members.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    sides = pairs.select("group", "group_b", F.col("group").alias("own"), F.col("group_b").alias("other"), F.lit(0).alias("side")).union(
-        pairs.where("group <> group_b").select("group", "group_b", "group_b", "group", F.lit(1)))
-    rows = (sides.join(labels.withColumnRenamed("group", "other"), "other")
-            .join(members.select("doc_id", "label", F.col("group").alias("own")), "own").where("low < high OR label <> low OR group = group_b")
-            .select("group", "group_b", "side", "doc_id").join(sets.select("doc_id", "n_grams", "grams"), "doc_id"))
-    return rows.groupBy("group", "group_b").applyInArrow(_open(percent), "a long, b long")
+    pairs = pairs.join(large.select("group"), "group", "left_semi").union(large.where("n > 1").select("group", F.col("group").alias("group_b")))
+    sides = pairs.select("group", "group_b", F.lit(0).alias("side"), F.col("group").alias("own")).union(
+        pairs.where("group <> group_b").select("group", "group_b", F.lit(1), "group_b"))
+    queries = (sides.join(members.select("doc_id", F.col("group").alias("own")), "own")
+               .join(sets.select("doc_id", "n_grams", F.col("leading").alias("grams")), "doc_id").drop("own"))
+    partners = stored(queries.groupBy("group", "group_b").applyInArrow(_with_partner(percent), "group long, group_b long, side int, doc_id long"))
+    return found.union(partners.join(sets.select("doc_id", "n_grams", "grams"), "doc_id")
+                       .groupBy("group", "group_b").applyInArrow(_open(percent), "a long, b long"))
 
 
 def near_duplicates(spark, tables_dir: str) -> DataFrame:
