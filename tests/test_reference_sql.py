@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck, spark_rows
-from wavefold.plans import audits, curated, insights, raw_mart, reports
+from wavefold.plans import audits, comparisons, curated, insights, raw_mart, reports
 from wavefold.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -65,6 +65,7 @@ QUERIES = {
     "written_in_answers": insights.written_in_answers,
     "country_trends": raw_mart.country_trends,
     "wave_retention_by_country": insights.wave_retention_by_country,
+    "skill_pay_premium": comparisons.skill_pay_premium,
 }
 
 SQL = reference_sql()

@@ -43,14 +43,15 @@ def with_row_key(export: DataFrame) -> DataFrame:
 def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = None,
                  na_tokens: Sequence[str] = config.NA_TOKENS, chunk: int = UNPIVOT_CHUNK,
                  row_flags: Mapping[str, Column] | None = None, extra: DataFrame | None = None,
-                 ids: DataFrame | None = None) -> DataFrame:
+                 ids: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per answered cell of one wave:
     (surveyed_in, response_uid, [ordinal, id], [row flags], column_code, cell).
 
     Cells that are null or exactly a missing-value token are dropped; nothing
     is trimmed. `row_flags` are per-row expressions over the wide row, carried
     to each of its cells. Repeated submissions keep their first copy when `ids`
-    (see `respondent_ids`) or `extra` (see `extra_copies`) is given, else all copies.
+    (see `respondent_ids`) or `extra` (see `extra_copies`) is given, else all copies. `carry` names
+    further columns of `ids` that each cell gets; a respondent missing in `ids` is left out.
     """
     cols = list(columns) if columns is not None else tables.answer_columns(export)
     keyed = with_row_key(export)
@@ -60,8 +61,8 @@ def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = N
     carried = ["response_uid", *flags]
     row = ["response_uid", *ROW_KEY]
     if ids is not None:
-        keyed = identified(keyed, wave, ids)
-        carried += ["ordinal", "id"]
+        keyed = identified(keyed, wave, ids, carry)
+        carried += ["ordinal", "id", *carry]
     elif extra is not None:
         keyed = keyed.join(extra.where(F.col("surveyed_in") == wave).select(*row), row, "left_anti")
     types = {f.name: f.dataType.simpleString() for f in export.schema.fields}
@@ -75,10 +76,10 @@ def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = N
     return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *carried, "column_code", "cell")
 
 
-def identified(keyed: DataFrame, wave: int, ids: DataFrame) -> DataFrame:
-    """The wave's wide rows with ordinal and id; only the first copy of a submission has them."""
+def identified(keyed: DataFrame, wave: int, ids: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The wave's wide rows with ordinal, id and the columns to carry; only the first copy of a submission has them."""
     row = ["response_uid", *ROW_KEY]
-    return keyed.join(ids.where(F.col("surveyed_in") == wave).select(*row, "ordinal", "id"), row)
+    return keyed.join(ids.where(F.col("surveyed_in") == wave).select(*row, "ordinal", "id", *carry), row)
 
 
 def any_answered(columns: Sequence[str], na_tokens: Sequence[str] = config.NA_TOKENS) -> Column:
@@ -109,8 +110,8 @@ def raw_cells(exports: Mapping[int, DataFrame], exclude: Sequence[str] = (),
               na_tokens: Sequence[str] = config.NA_TOKENS,
               row_flags: Mapping[int, Mapping[str, Column]] | None = None,
               only: Mapping[int, Collection[str]] | None = None, extra: DataFrame | None = None,
-              ids: DataFrame | None = None) -> DataFrame:
-    """Answered cells of all waves; `extra` and `ids` as in `export_cells`.
+              ids: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Answered cells of all waves; `extra`, `ids` and `carry` as in `export_cells`.
 
     `only` names the columns to read of each wave; waves without any are left out.
     `row_flags` maps a wave to per-row flag expressions; every wave gets the
@@ -124,7 +125,7 @@ def raw_cells(exports: Mapping[int, DataFrame], exclude: Sequence[str] = (),
             continue
         given = (row_flags or {}).get(wave, {})
         flags = {n: given.get(n, F.lit(False)) for n in names}
-        cells = export_cells(export, wave, cols, na_tokens, row_flags=flags, extra=extra, ids=ids)
+        cells = export_cells(export, wave, cols, na_tokens, row_flags=flags, extra=extra, ids=ids, carry=carry)
         out = cells if out is None else out.unionByName(cells)
     return out
 

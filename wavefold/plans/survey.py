@@ -273,6 +273,33 @@ class Survey:
         """The curated long answer table."""
         return self.recoded_full.select("id", "surveyed_in", "question_index", "response")
 
+    def names_of(self, category: str, question_type: str) -> list[str]:
+        """Canonical questions of one category and type (as few as the questionnaire has)."""
+        rows = self.crosswalk.where((F.col("category") == category) & (F.col("question_type") == question_type))
+        return sorted(r.name for r in rows.select("name").distinct().collect())
+
+    def answers_to(self, names: list[str], people: DataFrame | None = None) -> DataFrame:
+        """The curated answers to some questions, read from their columns alone:
+        (id, surveyed_in, question_index, response, further columns of `people`).
+
+        `people` (id, ...) restricts the respondents. It is joined to the wide rows, one a respondent, so no
+        answer is shuffled to learn who gave it.
+        """
+        target = config.STUDENT_TARGET[0]
+        read = {*names, *([config.STUDENT_SOURCE[0]] if target in names else [])}
+        only: dict[int, set[str]] = {}
+        for r in self.header_index:
+            if r.curated_index in read and r.column_code not in config.DURATION_COLUMNS:
+                only.setdefault(r.wave, set()).add(r.column_code)
+        carry = [c for c in people.columns if c not in ("id", "surveyed_in")] if people is not None else []
+        ids = self.respondent_ids if people is None else self.respondent_ids.join(people.select("id", *carry), "id")
+        cells = self._mapped(S.raw_cells(self.exports, only=only, ids=ids, carry=carry, row_flags=self.student_flags() if target in names else None))
+        cells = cells.withColumnsRenamed({"cell": "response", "curated_index": "question_index"})
+        if "_promote" in cells.columns:
+            cells = R.promote_answer(cells)
+        rows = R.recode_answers(cells, self.answer_rules).where(F.col("question_index").isin(names))
+        return rows.select("id", "surveyed_in", "question_index", "response", *carry)
+
     # ---- respondent tables --------------------------------------------------
 
     def profile_from(self, recoded: DataFrame) -> DataFrame:
