@@ -67,13 +67,19 @@ def export_cells(export: DataFrame, wave: int, columns: Sequence[str] | None = N
         keyed = keyed.join(extra.where(F.col("surveyed_in") == wave).select(*row), row, "left_anti")
     types = {f.name: f.dataType.simpleString() for f in export.schema.fields}
     answered = X.answered(F.col("cell"), na_tokens)
+    wave_column = F.lit(wave).cast("int").alias("surveyed_in")
+    if ids is not None and len(cols) > chunk:
+        # Packed, so that a wide row meets its id once and takes only its answers along.
+        given = [f"array_compact(array({', '.join(_packed(c, types, na_tokens) for c in cols[i:i + chunk])}))" for i in range(0, len(cols), chunk)]
+        packed = with_row_key(export).withColumns(flags).select(*row, *flags, F.expr(f"concat({', '.join(given)})").alias("cells"))
+        return identified(packed, wave, ids, carry).select(wave_column, *carried, F.inline("cells"))
     out = None
     for i in range(0, len(cols), chunk):
         part = cols[i:i + chunk]
         long = keyed.selectExpr(*[_quoted(c) for c in carried], stack_expression(part, types))
         long = long.where(answered)
         out = long if out is None else out.unionByName(long)
-    return out.select(F.lit(wave).cast("int").alias("surveyed_in"), *carried, "column_code", "cell")
+    return out.select(wave_column, *carried, "column_code", "cell")
 
 
 def identified(keyed: DataFrame, wave: int, ids: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -92,6 +98,20 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _cell(column: str, types: Mapping[str, str]) -> str:
+    return _quoted(column) if types.get(column) == "string" else f"CAST({_quoted(column)} AS STRING)"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _packed(column: str, types: Mapping[str, str], na_tokens: Sequence[str]) -> str:
+    """A column's (column_code, cell), or null if it isn't answered."""
+    cell = _cell(column, types)
+    return f"IF({cell} NOT IN ({', '.join(map(_literal, na_tokens))}), named_struct('column_code', {_literal(column)}, 'cell', {cell}), NULL)"
+
+
 def stack_expression(columns: Sequence[str], types: Mapping[str, str]) -> str:
     """`stack(n, 'code', value, ...) AS (column_code, cell)` over the given columns.
 
@@ -100,9 +120,7 @@ def stack_expression(columns: Sequence[str], types: Mapping[str, str]) -> str:
     """
     pairs = []
     for c in columns:
-        value = _quoted(c) if types.get(c) == "string" else f"CAST({_quoted(c)} AS STRING)"
-        literal = "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        pairs.append(f"{literal}, {value}")
+        pairs.append(f"{_literal(c)}, {_cell(c, types)}")
     return f"stack({len(columns)}, {', '.join(pairs)}) AS (column_code, cell)"
 
 

@@ -7,14 +7,18 @@ and returns a DataFrame; `build_curated_mart` also writes the eight tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavefold import config
+from wavefold.functions import expressions as X
 from wavefold.operators import catalog as C
+from wavefold.operators import reshape as S
 from wavefold.plans.raw_mart import require_matching_schemas
 from wavefold.plans.survey import Survey
+from wavefold.sources import tables
 from wavefold.sources.store import MartStore, mart_root
 
 CURATED_MART = "curated"
@@ -35,11 +39,19 @@ class CuratedFrames:
     salary_order: DataFrame
     experience_order: DataFrame
     wage_floor: DataFrame
+    survey: Survey | None = None
+
+    def answers_of(self, people: DataFrame) -> DataFrame:
+        """The canonical answers of `people` (id, ...) with its columns: from the exports, where each respondent is
+        one row, or from the stored answers."""
+        if self.survey is not None:
+            return self.survey.answers_to(self.survey.canonical_names(), people)
+        return self.recoded.join(people, "id")
 
     @classmethod
     def from_survey(cls, s: Survey) -> CuratedFrames:
         return cls(s.crosswalk, s.recoded_responses, s.curated_profile, s.language_skill_matrix,
-                   s.salary_bracket_order, s.experience_bracket_order, s.country_wage_floor)
+                   s.salary_bracket_order, s.experience_bracket_order, s.country_wage_floor, s)
 
     @classmethod
     def from_store(cls, store: MartStore) -> CuratedFrames:
@@ -54,21 +66,17 @@ def curated_store(spark: SparkSession, tables_dir: str) -> MartStore:
 
 
 def write_curated_mart(s: Survey, store: MartStore) -> None:
-    """Writes the eight tables. Later tables read the stored long answers, and the
-    profile is checkpointed once, so no step recomputes the unpivot."""
+    """Writes the eight tables. Only the long answers need the exports unpivoted whole; the
+    others come from the profile and the language columns."""
     require_matching_schemas(s)
     store.write("question_crosswalk", s.crosswalk)
     store.write("curated_question_catalog", s.curated_question_catalog)
     store.write("recoded_responses", s.recoded_responses, partition_by="surveyed_in")
-    recoded = store.read("recoded_responses").select("id", "surveyed_in", "question_index", "response")
-    store.write("language_skill_matrix", s.skills_from(recoded))
-    profile = s.profile_from(recoded).checkpoint(eager=True)
-    store.write("salary_bracket_order", s.salary_order_from(profile))
-    store.write("experience_bracket_order", s.experience_order_from(profile))
-    store.write("country_wage_floor", s.wage_floor_from(s.countries_from(profile)))
-    flags = s.flags_from(profile, store.read("salary_bracket_order"), store.read("experience_bracket_order"),
-                         store.read("country_wage_floor"))
-    store.write("respondent_profile", profile.join(flags.select("id", "salary_group"), "id", "left"))
+    store.write("language_skill_matrix", s.language_skill_matrix)
+    store.write("salary_bracket_order", s.salary_bracket_order)
+    store.write("experience_bracket_order", s.experience_bracket_order)
+    store.write("country_wage_floor", s.country_wage_floor)
+    store.write("respondent_profile", s.curated_profile)
 
 
 PROFILE_COLUMNS = (
@@ -138,8 +146,8 @@ def answer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both stages come from one pass: each long row is emitted once per stage.
     """
     s = Survey(spark, tables_dir)
-    sets = F.broadcast(s.answer_rules.select(F.col("rule_set").alias("question_index")).distinct())
-    rows = s.recoded_full.join(sets, "question_index", "left_semi")
+    names = sorted({r.rule_set for r in s.answer_rules.select("rule_set").distinct().collect()})
+    rows = s.answers_to_count(names)
     staged = rows.select("question_index", F.explode(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("response_before").alias("response")),
         F.struct(F.lit("clean").alias("stage"), F.col("response").alias("response")),
@@ -149,40 +157,30 @@ def answer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def students_without_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2022 respondents who answered 'Yes' to the student question and gave no job title."""
-    s = Survey(spark, tables_dir, waves=config.WAVES)
+    s = Survey(spark, tables_dir)
     wave = config.STUDENT_WAVE
-    src_q, src_a = config.STUDENT_SOURCE
-    title_q = config.STUDENT_TARGET[0]
-    cells = s.curated_cells.where((F.col("surveyed_in") == wave)
-                                  & F.col("question_index").isin(src_q, title_q))
-    per = cells.groupBy("id", "surveyed_in").agg(
-        F.max(((F.col("question_index") == src_q) & (F.col("response") == src_a)).cast("int")).alias("_yes"),
-        F.max((F.col("question_index") == title_q).cast("int")).alias("_title"))
-    return per.where((F.col("_yes") == 1) & (F.col("_title") == 0)).select("id", "surveyed_in")
+    rows = S.identified(S.with_row_key(s.exports[wave]), wave, s.respondent_ids)
+    student = s.student_flags().get(wave, {}).get("_promote", F.lit(False))
+    return rows.where(student).select("id", F.lit(wave).cast("int").alias("surveyed_in"))
 
 
 def country_segment_responses(spark: SparkSession, tables_dir: str,
                               country: str = config.DEFAULT_SEGMENT_COUNTRY) -> DataFrame:
-    """All curated answers of respondents whose (recoded) country is `country`; ids unchanged.
-
-    The membership test is a window over each respondent's rows, which arrive
-    clustered by respondent from the recode step.
-    """
-    from pyspark.sql import Window
+    """All curated answers of respondents whose (recoded) country is `country`; ids unchanged."""
     s = Survey(spark, tables_dir)
-    mine = (F.col("question_index") == "country") & (F.col("response") == F.lit(country))
-    in_segment = F.max(mine.cast("int")).over(Window.partitionBy("surveyed_in", "response_uid"))
-    rows = s.recoded_full.withColumn("_in", in_segment)
-    return rows.where(F.col("_in") == 1).select("id", "surveyed_in", "question_index", "response")
+    return s.answers_to(people=s.single_choices(["country"]).where(F.col("country") == country).select("id"))
 
 
 def respondent_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answered cells (duration excluded) and distinct questions per respondent; 0 when none."""
     s = Survey(spark, tables_dir)
-    per = s.recoded_full.groupBy("surveyed_in", "response_uid").agg(
-        F.count(F.lit(1)).alias("answered_cells"), F.count_distinct("question_index").alias("questions"))
-    ids = s.respondent_ids.select("surveyed_in", "response_uid", "id")
-    out = ids.join(per, ["surveyed_in", "response_uid"], "left")
-    return out.select("id", "surveyed_in",
-                      F.coalesce(F.col("answered_cells"), F.lit(0)).cast("bigint").alias("answered_cells"),
-                      F.coalesce(F.col("questions"), F.lit(0)).cast("bigint").alias("questions"))
+    s.require_catalogued()
+    question = {(r.wave, r.column_code): r.curated_index for r in s.header_index}
+    out = []
+    for wave, export in sorted(s.exports.items()):
+        columns = [c for c in tables.answer_columns(export) if c not in config.DURATION_COLUMNS]
+        given = F.array_compact(F.array(*(F.when(X.answered(F.col(f"`{c}`").cast("string")), F.lit(question[wave, c])) for c in columns)))
+        rows = S.identified(S.with_row_key(export), wave, s.respondent_ids).select("id", F.lit(wave).cast("int").alias("surveyed_in"), given.alias("given"))
+        out.append(rows.select("id", "surveyed_in", F.size("given").cast("bigint").alias("answered_cells"),
+                               F.size(F.array_distinct("given")).cast("bigint").alias("questions")))
+    return reduce(DataFrame.union, out)

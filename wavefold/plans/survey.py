@@ -278,27 +278,42 @@ class Survey:
         rows = self.crosswalk.where((F.col("category") == category) & (F.col("question_type") == question_type))
         return sorted(r.name for r in rows.select("name").distinct().collect())
 
-    def answers_to(self, names: list[str], people: DataFrame | None = None) -> DataFrame:
-        """The curated answers to some questions, read from their columns alone:
+    def answers_to(self, names: list[str] | None = None, people: DataFrame | None = None) -> DataFrame:
+        """The curated answers to some questions (all by default), read from their columns alone:
         (id, surveyed_in, question_index, response, further columns of `people`).
 
         `people` (id, ...) restricts the respondents. It is joined to the wide rows, one a respondent, so no
         answer is shuffled to learn who gave it.
         """
-        target = config.STUDENT_TARGET[0]
-        read = {*names, *([config.STUDENT_SOURCE[0]] if target in names else [])}
-        only: dict[int, set[str]] = {}
-        for r in self.header_index:
-            if r.curated_index in read and r.column_code not in config.DURATION_COLUMNS:
-                only.setdefault(r.wave, set()).add(r.column_code)
         carry = [c for c in people.columns if c not in ("id", "surveyed_in")] if people is not None else []
         ids = self.respondent_ids if people is None else self.respondent_ids.join(people.select("id", *carry), "id")
-        cells = self._mapped(S.raw_cells(self.exports, only=only, ids=ids, carry=carry, row_flags=self.student_flags() if target in names else None))
+        return self._recoded(names, ids=ids, carry=carry).select("id", "surveyed_in", "question_index", "response", *carry)
+
+    def answers_to_count(self, names: list[str] | None = None) -> DataFrame:
+        """(surveyed_in, question_index, response_before, response) of every curated answer to some questions:
+        all that counts need, so respondents get no numbers."""
+        return self._recoded(names, extra=self.extra_copies).select("surveyed_in", "question_index", "response_before", "response")
+
+    def _recoded(self, names: list[str] | None, **rows) -> DataFrame:
+        target = config.STUDENT_TARGET[0]
+        students = names is None or target in names
+        only = None
+        if names is not None:
+            read, only = {*names, *([config.STUDENT_SOURCE[0]] if students else [])}, {}
+            for r in self.header_index:
+                if r.curated_index in read:
+                    only.setdefault(r.wave, set()).add(r.column_code)
+        cells = self._mapped(S.raw_cells(self.exports, exclude=config.DURATION_COLUMNS, only=only,
+                                         row_flags=self.student_flags() if students else None, **rows))
         cells = cells.withColumnsRenamed({"cell": "response", "curated_index": "question_index"})
         if "_promote" in cells.columns:
             cells = R.promote_answer(cells)
-        rows = R.recode_answers(cells, self.answer_rules).where(F.col("question_index").isin(names))
-        return rows.select("id", "surveyed_in", "question_index", "response", *carry)
+        found = R.recode_answers(cells, self.answer_rules)
+        return found if names is None else found.where(F.col("question_index").isin(names))
+
+    def canonical_names(self) -> list[str]:
+        """All questions of the crosswalk."""
+        return sorted(r.name for r in self.crosswalk.select("name").distinct().collect())
 
     # ---- respondent tables --------------------------------------------------
 
@@ -368,8 +383,8 @@ class Survey:
         return sorted({r.option_label for r in self.header_index
                        if r.curated_index == question and r.option_label is not None and r.option_label not in na})
 
-    def skills_from(self, recoded: DataFrame, languages: list[str] | None = None) -> DataFrame:
-        """Language flags, the number of languages and the overlapping combinations."""
+    def skills_from(self, recoded: DataFrame, people: DataFrame, languages: list[str] | None = None) -> DataFrame:
+        """Language flags, the number of languages and the overlapping combinations of all `people` (id, surveyed_in)."""
         langs = list(languages) if languages is not None else self.language_options()
         for must in ("Python", "R", "SQL"):
             if must not in langs:
@@ -380,8 +395,7 @@ class Survey:
             F.count(F.lit(1)).cast("int").alias("count"),
             *[F.max((F.col("response") == F.lit(lang)).cast("int")).alias(lang) for lang in langs],
         )
-        people = recoded.select("id", "surveyed_in").distinct()
-        out = people.join(flags, ["id", "surveyed_in"], "left")
+        out = people.select("id", "surveyed_in").join(flags, ["id", "surveyed_in"], "left")
         out = out.select("id", "surveyed_in",
                          *[F.coalesce(F.col(f"`{lang}`"), F.lit(0)).cast("int").alias(lang) for lang in langs],
                          F.coalesce(F.col("count"), F.lit(0)).cast("int").alias("count"))
@@ -394,7 +408,7 @@ class Survey:
 
     @cached_property
     def language_skill_matrix(self) -> DataFrame:
-        return self.skills_from(self.recoded_responses)
+        return self.skills_from(self.answers_to(["prog_lang"]), self.respondent_profile)
 
     # ---- bracket dimensions -------------------------------------------------
 
