@@ -41,11 +41,13 @@ MAX_QUEUES = 256
 
 class TextTokens:
     """Token ids of whole texts by a byte-level BPE file of the tokenizers library, whose ids must follow its
-    merges. The strings of special tokens are ordinary text."""
+    merges. As in that library, the string of a special token stands for the token."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            whole = json.load(file)
+        model, self.added = whole["model"], {t["content"]: t["id"] for t in whole.get("added_tokens") or []}
+        self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         vocabulary = model["vocab"]
         pairs = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         if any(vocabulary[a] >= vocabulary[b] for a, b in zip(pairs, pairs[1:])):
@@ -57,10 +59,13 @@ class TextTokens:
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if all(c in byte_of for c in t) and not t.startswith("<|")}
         self.words, self.unsplit = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
                                     for p in (_SPLIT, "(?s).+"))
-        self.dtype = np.dtype(np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32)
+        self.dtype = np.dtype(np.uint16 if max(*vocabulary.values(), *self.added.values()) < 1 << 16 else np.uint32)
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as the bytes of a `dtype` array."""
+        if self.specials and self.specials.search(text):
+            parts = self.specials.split(text)  # plain, special, plain, ...
+            return b"".join(np.array([self.added[p]], self.dtype).tobytes() if i % 2 else self.encode(p) for i, p in enumerate(parts))
         ids, at = array(self.dtype.char), 0
         for run in _LONG_BLANKS.finditer(text) if len(text) >= _LONG_RUN else ():
             ids.extend(self.words(text[at:run.start()]) + self.unsplit(run[0]))

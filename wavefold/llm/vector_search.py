@@ -61,13 +61,13 @@ def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             away = _distances(x, pivots)
             cell = away.argmin(axis=1)
             yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id"), "vector": pa.array([r.tobytes() for r in x.astype(np.int32)], pa.binary()),
+                "vec_id": batch.column("vec_id"), "vector": pa.array([r.tobytes() for r in x.astype(np.int64)], pa.binary()),
                 "cell": cell.astype(np.int32), "away": away[np.arange(len(x)), cell]})
     return vectors.mapInArrow(run, _KEYED)
 
 
-def _matrix(data: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(data, np.int32).reshape(-1, width).astype(float)
+def _matrix(data: bytes, width: int, kind: type = float) -> np.ndarray:
+    return np.frombuffer(data, np.int64).reshape(-1, width).astype(kind)
 
 
 def _rings(width: int):
@@ -92,10 +92,10 @@ def _schema(columns: str) -> pa.Schema:
 
 
 def _best_possible(length, away, near, far, longest):
-    """The largest inner product of a query with anything on a ring. Distances are rounded, so a
-    little is added."""
+    """The largest inner product of a query with anything on a ring. Distances and products are rounded,
+    so a little is added."""
     gap = np.maximum(np.maximum(away - far, near - away), 0)
-    return np.minimum((length ** 2 + longest ** 2 - gap ** 2) / 2, length * longest) + 1
+    return np.minimum((length ** 2 + longest ** 2 - gap ** 2) / 2, length * longest) + 1 + 1e-7 * length * longest
 
 
 def _blocks(pivots: np.ndarray, cells: list):
@@ -126,19 +126,23 @@ def _scores(k: int, width: int):
                 queries, ids = np.frombuffer(r["q_ids"], np.int64), np.frombuffer(r["ids"], np.int64)
                 x, floor = _matrix(r["q_vectors"], width), np.frombuffer(r["floors"])
                 away = np.frombuffer(r["away"]).reshape(len(x), -1)[:, r["cell"]]
+                length = np.linalg.norm(x, axis=1)
                 if np.isnan(floor).all():  # the first search: each query on its own ring
-                    opened = (np.frombuffer(r["own"], np.int32) == r["cell"]) & (r["near"] <= away + 1e-6) & (away <= r["far"] + 1e-6)
+                    slack = 1e-6 * (1 + length)
+                    opened = (np.frombuffer(r["own"], np.int32) == r["cell"]) & (r["near"] <= away + slack) & (away <= r["far"] + slack)
                     floor = np.full(len(x), -np.inf)
                 else:
-                    opened = _best_possible(np.linalg.norm(x, axis=1), away, r["near"], r["far"], r["longest"]) >= floor
+                    opened = _best_possible(length, away, r["near"], r["far"], r["longest"]) >= floor
                 opened = np.flatnonzero(opened)
                 if not len(opened):
                     continue
-                score = x[opened] @ _matrix(r["vectors"], width).T
-                score[queries[opened][:, None] == ids] = -np.inf
+                # Floats are exact, and fast, up to 2 ** 53; whole numbers beyond.
+                kind, least = (float, -np.inf) if length.max() * r["longest"] < 1 << 52 else (np.int64, np.iinfo(np.int64).min)
+                score = _matrix(r["q_vectors"], width, kind)[opened] @ _matrix(r["vectors"], width, kind).T
+                score[queries[opened][:, None] == ids] = least
                 last = np.partition(score, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-                row, column = np.nonzero((score >= np.maximum(last, floor[opened])[:, None]) & (score > -np.inf))
-                order = np.lexsort((ids[column], -score[row, column], row))
+                row, column = np.nonzero((score >= np.maximum(last, floor[opened])[:, None]) & (score > least))
+                order = np.lexsort((-ids[column], score[row, column], -row))[::-1]
                 row, column = row[order], column[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 row, column = row[place < k], column[place < k]
