@@ -166,7 +166,7 @@ def _with_partner(percent: int):
     """The sets that share enough leading grams with another set of the other side."""
     def run(table: pa.Table) -> pa.Table:
         n, leading = table.column("n_grams").to_numpy(), table.column("grams").combine_chunks()
-        grams, ends = leading.flatten().to_numpy().view(np.uint64), leading.offsets.to_numpy() - leading.offsets[0].as_py()
+        grams, ends = leading.flatten().to_numpy(), leading.offsets.to_numpy() - leading.offsets[0].as_py()
         left, right = _sides(table)
         least, kept = _shared(_least_overlap(n, percent)), np.zeros(len(n), bool)
         sets = [grams[a:b] for a, b in zip(ends, ends[1:])]
@@ -266,8 +266,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.join(large.select("group"), "group", "left_semi").union(large.where("n > 1").select("group", F.col("group").alias("group_b")))
     sides = pairs.select("group", "group_b", F.lit(0).alias("side"), F.col("group").alias("own")).union(
         pairs.where("group <> group_b").select("group", "group_b", F.lit(1), "group_b"))
-    queries = (sides.join(members.select("doc_id", F.col("group").alias("own")), "own")
-               .join(sets.select("doc_id", "n_grams", F.col("leading").alias("grams")), "doc_id").drop("own"))
+    # Half of each leading gram will do here: it can only show more overlap than there is.
+    halves = F.transform("leading", lambda gram: F.shiftright(gram, 32).cast("int"))
+    queries = (sets.select("doc_id", "n_grams", halves.alias("grams")).join(members.select("doc_id", F.col("group").alias("own")), "doc_id")
+               .join(sides, "own").drop("own"))
     partners = stored(queries.groupBy("group", "group_b").applyInArrow(_with_partner(percent), "group long, group_b long, side int, doc_id long"))
     return found.union(partners.join(sets.select("doc_id", "n_grams", "grams"), "doc_id")
                        .groupBy("group", "group_b").applyInArrow(_open(percent), "a long, b long"))
