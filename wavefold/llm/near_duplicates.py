@@ -234,7 +234,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the sets as all links would."""
     cells = sets.select("doc_id", "n_grams", F.explode("leading").alias("gram"))
     held = cells.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
-    cells = cells.join(held, "gram")
+    cells = stored(cells.join(held, "gram"))
     anchors = (cells.groupBy("doc_id").agg(F.max(F.struct("holders", "gram")).alias("anchor"), F.first("n_grams").alias("n_grams"), F.count("*").alias("n"))
                .where(F.col("n") >= _needed("n_grams", percent))
                .withColumn("size", F.floor(F.log("n_grams") * 4)))
