@@ -34,7 +34,8 @@ from wavefold.llm.text import stored
 from wavefold.sources.store import shared_dir
 
 WARC, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-PACKAGE_BYTES, RANGE_BYTES = 256 << 20, 4 << 20
+#: Bytes of a package, of the records that are read at once, and of those that one task reads.
+PACKAGE_BYTES, RANGE_BYTES, TASK_BYTES = 256 << 20, 4 << 20, 64 << 20
 _RECORD = "urn:page:"
 _RECORDS = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
 
@@ -185,12 +186,20 @@ def _read(folder: str):
     return run
 
 
+def _readers(ranges: DataFrame) -> int:
+    """Tasks that share the reading: one for each TASK_BYTES of the archives, or one for each range where that
+    leaves the cluster idle. The table of ranges itself is so small that Spark would give it to one task."""
+    n, size = ranges.agg(F.count("*"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()
+    usual = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n, usual), (size or 0) // TASK_BYTES)
+
+
 def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     """One row per record of the named packages (`package`): `page_id`, `url`, `record_type`, `payload` (null
     for revisits), `payload_bytes`, `payload_digest` (SHA-1 in base 32) and `refers_to`. Digests of responses
     are taken from the bytes read."""
-    ranges = packages.select("package").mapInArrow(_ranges(folder), "package string, at long, sizes array<long>")
-    return ranges.repartition(F.xxhash64("package", "at")).mapInArrow(_read(folder), _RECORDS)
+    ranges = stored(packages.select("package").mapInArrow(_ranges(folder), "package string, at long, sizes array<long>"))
+    return ranges.repartition(_readers(ranges), "package", "at").mapInArrow(_read(folder), _RECORDS)
 
 
 def archived_pages(spark, tables_dir: str) -> DataFrame:
