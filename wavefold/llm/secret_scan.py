@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import zstandard
@@ -126,9 +126,11 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def all_secrets(text: str, novelty: NoveltyScan) -> list[tuple[str, int, int]]:
-    """Spans by start: what the patterns find, and what else is novel in a telling place."""
-    found = known_secrets(text)
-    found += [("novel", start, end) for start, end in novelty.find(text) if all(end <= a or b <= start for _, a, b in found)]
+    """Spans by start: what the patterns find, and what else is novel in a telling place. A novel string of
+    which a pattern finds only a part is listed too, so that no part of a secret is overlooked."""
+    found = sorted(known_secrets(text), key=lambda s: s[1])
+    starts, reached = [a for _, a, _ in found], [-1, *accumulate((b for _, _, b in found), max)]
+    found += [("novel", start, end) for start, end in novelty.find(text) if reached[bisect_right(starts, start)] < end]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -155,7 +157,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document: `doc_id` and `spans` (kind, start, end in code points) by start.
 
     Kinds are `assign` (a password, token or key with its value), `access` (access key ids), `hex`
-    (24 digits and more) and `novel` (what only the compressor finds; never across another span).
+    (24 digits and more) and `novel` (what the compressor finds; never within another span).
     A null or empty text has none. Repeated rows are scanned alike."""
     return texts_of(docs, id_col, text_col).mapInArrow(_scan, _COLUMNS)
 
