@@ -3,8 +3,8 @@
 Every stage takes what the one before it kept, and is written to shared storage before the next
 one reads it. All but the last return documents with their columns.
 
-Rows without a document id stay in the corpus as they are, as far as no stage needs the id. Rows
-that share an id are one document: they stay or go together.
+Rows without a document id take part in every stage that needs none; as near duplicates they cannot be
+named, so there they stay. Rows that share an id are one document to that stage: they stay or go together.
 """
 
 from __future__ import annotations
@@ -15,19 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavefold.llm import toxicity
 from wavefold.llm.near_duplicates import near_duplicate_classes
 from wavefold.llm.packing import pack_documents
 from wavefold.llm.passages import remove_repeated_passages
 from wavefold.llm.secret_scan import redact_secrets
 from wavefold.llm.text import stored
-from wavefold.llm.toxicity import fit_toxicity, toxic_passages
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, by a model of the labelled ones among them."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    toxic = toxic_passages(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,7 +48,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets replaced."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    found = redact_secrets(docs)
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

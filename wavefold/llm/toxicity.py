@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from wavefold.llm.text import as_bytes, slices, texts_of
 
-#: Labelled documents that a model is fitted on at most, and tokens that it keeps at most.
-FIT_ROWS, FIT_TOKENS = 20_000, 50_000
+#: Labelled documents that a model is fitted on at most, which bounds the tokens that it keeps as well.
+FIT_ROWS = 20_000
 #: A segment counts as a toxic passage if chance makes fewer than this many like it in such a text.
 SIGNIFICANT = 0.01
 #: A-Z to lower case, ASCII punctuation to blanks; other bytes stay.
@@ -113,7 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     toxic, clean = F.col("toxic") + prior * toxic_all + 0.5, F.col("clean") + prior * clean_all + 0.5
     odds = F.log(toxic / (1.1 * toxic_all - F.col("toxic"))) - F.log(clean / (1.1 * clean_all - F.col("clean")))
     top = (uses.where("toxic >= 3").withColumn("weight", odds).withColumn("z", F.col("weight") / F.sqrt(1 / toxic + 1 / clean))
-           .where("z > 4 AND weight > 1").orderBy(F.desc("z"), "token").limit(FIT_TOKENS).collect())
+           .where("z > 4 AND weight > 1").select("token", "weight", "toxic", "clean").collect())
     weights = {bytes(r.token): r.weight for r in top}
     if not weights:
         return ToxicityModel({}, -1.0, offset=-30.0)
@@ -161,6 +161,15 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return texts_of(docs, id_col, text_col).mapInArrow(run, f"doc_id long, score double, passages {_PASSAGES}")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose own text scores under 0.5. Rows need no id; null texts stay."""
+    def run(batches):
+        for batch in slices(batches, text_col):
+            texts = as_bytes(batch.column(text_col))
+            yield batch.filter(pa.array(model.score(np.array([model.judge(t or b"")[0] for t in texts])) < 0.5))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark, tables_dir: str) -> DataFrame:
     """Every document's toxicity. A fifth of the ids is held out: labels there are never learnt from."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
