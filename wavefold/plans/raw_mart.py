@@ -17,13 +17,14 @@ from wavefold.functions import expressions as X
 from wavefold.operators import catalog as C
 from wavefold.operators.joins import checked_broadcast
 from wavefold.operators.reshape import numbered
-from wavefold.plans.survey import SchemaMismatch, Survey
+from wavefold.plans.survey import SchemaMismatch, Survey, pin
 from wavefold.sources import tables
 from wavefold.sources.csv import record_cells, record_headers
 from wavefold.sources.store import MartStore, mart_root
 
 RAW_MART = "raw"
 CSV_MART = "raw_csv"
+SITE_COUNTS_MART = "site_counts"
 RAW_TABLES = ("questions", "responses")
 
 
@@ -191,27 +192,67 @@ def build_raw_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_raw_mart(spark, store)
 
 
-def import_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds a raw mart from the second collection site's CSV records; returns its responses.
+def csv_mart_tables(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The questions and responses tables of CSV records (`wave`, `record_id`, `record`).
 
     Respondents are numbered by their place in the wave's file. Equal records are different
     respondents, since nothing in the file tells them apart.
     """
-    records = tables.read_table(spark, tables_dir, "csv_exports").select("wave", "record_id", "record")
     places = numbered(records.select("wave", "record_id"), ["wave", "record_id"]).drop("earlier")
     records = records.join(places, ["wave", "record_id"]).select("wave", "ordinal", "record")
     catalog = C.column_catalog(record_headers(records))
     width = catalog.agg(F.max("position")).first()[0] or 0
     cells = record_cells(records.where("ordinal > 2"), width).where(X.answered(F.col("cell")))
     codes = checked_broadcast(C.raw_question_index(catalog).select("wave", "position", "raw_index"))
-    store = MartStore(spark, mart_root(spark, CSV_MART, tables_dir))
-    store.write("questions", C.raw_question_catalog(catalog), partition_by="surveyed_in")
-    store.write("responses", cells.join(codes, ["wave", "position"]).select(
+    return C.raw_question_catalog(catalog), cells.join(codes, ["wave", "position"]).select(
         (F.col("ordinal") - 2).alias("respondent_id"), F.col("raw_index").alias("question_index"),
-        F.col("cell").alias("response"), F.col("wave").alias("responded_in")), partition_by="responded_in")
+        F.col("cell").alias("response"), F.col("wave").alias("responded_in"))
+
+
+def _csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "csv_exports").select("wave", "record_id", "record")
+
+
+def import_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds a raw mart from the second collection site's CSV records; returns its responses."""
+    questions, responses = csv_mart_tables(_csv_records(spark, tables_dir))
+    store = MartStore(spark, mart_root(spark, CSV_MART, tables_dir))
+    store.write("questions", questions, partition_by="surveyed_in")
+    store.write("responses", responses, partition_by="responded_in")
     return load_raw_mart(spark, store)
 
 
+def both_sites(main: DataFrame, second: DataFrame) -> DataFrame:
+    """Answer counts of two collection sites side by side, with their sum. A count that a site lacks is 0."""
+    rows = main.selectExpr("*", "response_count AS main_count", "0L AS second_count").unionByName(
+        second.selectExpr("*", "0L AS main_count", "response_count AS second_count")).groupBy("surveyed_in", "question_description", "response").agg(
+        F.min(F.struct("question_index", "question_type")).alias("_m"),
+        *(F.sum(c).cast("bigint").alias(c) for c in ("main_count", "second_count", "response_count")))
+    return rows.select("surveyed_in", "_m.*", "question_description", "response", "main_count", "second_count", "response_count")
+
+
+def load_site_counts(spark: SparkSession, tables_dir: str, wave: int, store: MartStore) -> None:
+    """Replaces one wave's stored answer counts of both sites, and the trend reports on them, in one commit.
+
+    Only that wave's answers are read. A load that stops before its end leaves the counts as they were.
+    """
+    one = Survey(spark, tables_dir, waves=(wave,))
+    require_matching_schemas(one)
+    questions, responses = csv_mart_tables(_csv_records(spark, tables_dir).where(F.col("wave") == wave))
+    counts = pin(both_sites(aggregate_answers(one.raw_answers, one.raw_question_catalog), aggregate_answers(responses, questions)))
+    store.replace_partitions({"answer_counts": (counts, "surveyed_in"), "longitudinal_trends": (tagged_trends(counts), "surveyed_in")}, wave)
+
+
+def two_site_answer_counts(spark: SparkSession, tables_dir: str, wave: int | None = None) -> DataFrame:
+    """Loads the answer counts of both collection sites for one wave, or for all, and returns the whole stored
+    table. Trend reports read these counts, never the answers."""
+    store = MartStore(spark, mart_root(spark, SITE_COUNTS_MART, tables_dir))
+    for each in config.WAVES if wave is None else (wave,):
+        load_site_counts(spark, tables_dir, each, store)
+    return store.read("answer_counts").select("surveyed_in", "question_index", "question_type", "question_description", "response",
+                                              "main_count", "second_count", "response_count")
+
+
 def aggregated_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The named answer-count view over the freshly built raw mart."""
     build_raw_mart(spark, tables_dir)
