@@ -16,12 +16,14 @@ from wavefold import config
 from wavefold.functions import expressions as X
 from wavefold.operators import catalog as C
 from wavefold.operators import reshape as S
+from wavefold.operators.medians import median_by_ranges
 from wavefold.plans.raw_mart import require_matching_schemas
-from wavefold.plans.survey import Survey
+from wavefold.plans.survey import Survey, pin
 from wavefold.sources import tables
 from wavefold.sources.store import MartStore, mart_root
 
 CURATED_MART = "curated"
+UNHURRIED_MART = "unhurried"
 CURATED_TABLES = (
     "question_crosswalk", "recoded_responses", "curated_question_catalog", "respondent_profile",
     "language_skill_matrix", "salary_bracket_order", "experience_bracket_order", "country_wage_floor",
@@ -171,16 +173,37 @@ def country_segment_responses(spark: SparkSession, tables_dir: str,
     return s.answers_to(people=s.single_choices(["country"]).where(F.col("country") == country).select("id"))
 
 
-def respondent_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answered cells (duration excluded) and distinct questions per respondent; 0 when none."""
-    s = Survey(spark, tables_dir)
+def _answer_counts(s: Survey) -> DataFrame:
+    """Answered cells (duration excluded) and distinct questions per respondent, and the duration in seconds."""
     s.require_catalogued()
     question = {(r.wave, r.column_code): r.curated_index for r in s.header_index}
     out = []
     for wave, export in sorted(s.exports.items()):
         columns = [c for c in tables.answer_columns(export) if c not in config.DURATION_COLUMNS]
         given = F.array_compact(F.array(*(F.when(X.answered(F.col(f"`{c}`").cast("string")), F.lit(question[wave, c])) for c in columns)))
-        rows = S.identified(S.with_row_key(export), wave, s.respondent_ids).select("id", F.lit(wave).cast("int").alias("surveyed_in"), given.alias("given"))
+        durations = [F.col(f"`{c}`").cast("string") for c in config.DURATION_COLUMNS if c in export.columns]
+        seconds = F.when(X.answered(durations[0]), X.whole_number(durations[0])) if durations else F.lit(None)
+        rows = S.identified(S.with_row_key(export), wave, s.respondent_ids).select(
+            "id", F.lit(wave).cast("int").alias("surveyed_in"), given.alias("given"), seconds.cast("bigint").alias("seconds"))
         out.append(rows.select("id", "surveyed_in", F.size("given").cast("bigint").alias("answered_cells"),
-                               F.size(F.array_distinct("given")).cast("bigint").alias("questions")))
+                               F.size(F.array_distinct("given")).cast("bigint").alias("questions"), "seconds"))
     return reduce(DataFrame.union, out)
+
+
+def respondent_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered cells (duration excluded) and distinct questions per respondent; 0 when none."""
+    return _answer_counts(Survey(spark, tables_dir)).drop("seconds")
+
+
+def speeding_respondents(spark: SparkSession, tables_dir: str, max_ratio: float = 1 / 3) -> DataFrame:
+    """Each respondent's seconds per answered cell, and whether that is under `max_ratio` of the wave's median: such
+    a respondent can hardly have read the questions. The curated answers of all others are stored."""
+    s = Survey(spark, tables_dir)
+    pace = F.when(F.col("answered_cells") > 0, F.col("seconds") / F.col("answered_cells"))
+    people = pin(_answer_counts(s).select("id", "surveyed_in", "seconds", "answered_cells", pace.alias("pace")))
+    typical = F.broadcast(median_by_ranges(people, ["surveyed_in"], "pace").withColumnRenamed("median", "typical_pace"))  # a row per wave
+    rushed = F.coalesce(F.col("pace") < max_ratio * F.col("typical_pace"), F.lit(False))
+    people = pin(people.join(typical, "surveyed_in", "left").withColumn("rushed", rushed))
+    store = MartStore(spark, mart_root(spark, UNHURRIED_MART, tables_dir))
+    store.write("recoded_responses", s.answers_to(people=people.where("NOT rushed").select("id")), partition_by="surveyed_in")
+    return people.select("id", "surveyed_in", "seconds", "answered_cells", "pace", "typical_pace", "rushed")
