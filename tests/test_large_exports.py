@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from wavefold.plans import insights
 from wavefold.plans.survey import Survey
 
 
@@ -27,3 +28,9 @@ def _sent(df, kind: str) -> list:
 def test_no_export_is_broadcast(spark, small_dir, frame):
     scans = [n for b in _sent(getattr(Survey(spark, small_dir), frame), "BroadcastExchange") for n in _nodes(b) if n.nodeName().startswith("Scan parquet")]
     assert not any("response_uid" in _columns(n) for n in scans)
+
+
+@pytest.mark.parametrize("query", [insights.student_counts_by_wave, insights.language_combination_trend, insights.title_by_activity,
+                                   insights.language_share_by_income_tier, insights.salary_flag_counts, insights.salary_midpoint_by_tier_wave])
+def test_counts_shuffle_no_respondents(spark, small_dir, query):
+    assert not any({"response_uid", "id"} & _columns(n) for n in _sent(query(spark, small_dir), "Exchange"))

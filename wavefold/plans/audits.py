@@ -40,7 +40,7 @@ def wage_currency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country names found only in the survey or only in an enrichment source, per source."""
     s = Survey(spark, tables_dir)
-    survey = s.respondent_profile.select("country")
+    survey = s.respondents(["country"], numbered=False).select("country")
     regions = s.table("country_regions").select("country")
     y0, y1 = config.GDP_YEARS
     codes = s.table("gdp_per_capita").where(F.col("time").isin(y0, y1)).select("country").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wavefold import config
 from wavefold.functions import expressions as X
 from wavefold.operators import stats
+from wavefold.operators.joins import checked_broadcast, shuffled
 from wavefold.operators.reshape import RESPONDENT, ROW_KEY, with_row_key
 from wavefold.plans.survey import Survey
 
@@ -22,7 +23,7 @@ def _tiers(s: Survey) -> DataFrame:
 
 def student_counts_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents and students per wave (after the 2022 student rewrite)."""
-    p = Survey(spark, tables_dir).respondent_profile
+    p = Survey(spark, tables_dir).respondents(["job_title"], answered_only=True, numbered=False)
     agg = p.groupBy("surveyed_in").agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count_if(F.col("job_title") == config.STUDENT_TARGET[1]).alias("students"))
@@ -32,10 +33,8 @@ def student_counts_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job titles crossed with the work activities their holders tick, per wave."""
     s = Survey(spark, tables_dir)
-    titled = s.respondent_profile.where(F.col("job_title").isNotNull()).select("id", "surveyed_in", "job_title")
-    acts = (s.recoded_responses.where(F.col("question_index") == "job_role")
-            .select("id", F.col("response").alias("activity")).distinct())
-    pairs = titled.join(acts, "id", "inner")
+    titled = s.respondents(["job_title"], ("job_role",), numbered=False).where(F.col("job_title").isNotNull())
+    pairs = titled.select("surveyed_in", "job_title", F.explode("job_role").alias("activity"))
     counts = pairs.groupBy("surveyed_in", "job_title", "activity").agg(F.count(F.lit(1)).alias("respondents"))
     sizes = titled.groupBy("surveyed_in", "job_title").agg(F.count(F.lit(1)).alias("title_respondents"))
     out = counts.join(sizes, ["surveyed_in", "job_title"], "inner")
@@ -54,7 +53,7 @@ def salary_by_title_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
 def experience_salary_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents per experience and salary bracket, with both bracket ranks."""
     s = Survey(spark, tables_dir)
-    p = s.respondent_profile.where(F.col("coding_exp_years").isNotNull() & F.col("salary").isNotNull())
+    p = s.respondents(["coding_exp_years", "salary"], numbered=False).where(F.col("coding_exp_years").isNotNull() & F.col("salary").isNotNull())
     counts = p.groupBy("surveyed_in", "coding_exp_years", "salary").agg(F.count(F.lit(1)).alias("respondents"))
     counts = counts.join(s.experience_bracket_order.select("coding_exp_years", F.col("rank").alias("experience_rank")),
                          "coding_exp_years", "left")
@@ -65,8 +64,8 @@ def experience_salary_crosstab(spark: SparkSession, tables_dir: str) -> DataFram
 def income_tier_mix_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each wave's respondents per country income tier ('none' when unknown)."""
     s = Survey(spark, tables_dir)
-    p = s.respondent_profile.select("surveyed_in", "country").join(_tiers(s).select("country", "gdp_group"),
-                                                                   "country", "left")
+    people = s.respondents(["country"], answered_only=True, numbered=False)
+    p = people.join(checked_broadcast(_tiers(s).select("country", "gdp_group")), "country", "left")
     counts = p.groupBy("surveyed_in", F.coalesce(F.col("gdp_group"), F.lit("none")).alias("gdp_group")).agg(
         F.count(F.lit(1)).alias("respondents"))
     wave_total = F.sum("respondents").over(Window.partitionBy("surveyed_in"))
@@ -76,7 +75,7 @@ def income_tier_mix_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
 def respondents_by_country_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents per country and wave, with the country's region and income tier."""
     s = Survey(spark, tables_dir)
-    p = s.respondent_profile.where(F.col("country").isNotNull())
+    p = s.respondents(["country"], numbered=False).where(F.col("country").isNotNull())
     counts = p.groupBy("surveyed_in", "country").agg(F.count(F.lit(1)).alias("respondents"))
     return counts.join(_tiers(s), "country", "left").select("surveyed_in", "country", "respondents", "area",
                                                             "gdp_group")
@@ -84,7 +83,7 @@ def respondents_by_country_wave(spark: SparkSession, tables_dir: str) -> DataFra
 
 def language_combination_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wave, respondents combining Python with SQL, R with SQL, and all three."""
-    m = Survey(spark, tables_dir).language_skill_matrix
+    m = Survey(spark, tables_dir).language_skills(numbered=False)
     agg = m.groupBy("surveyed_in").agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count_if(F.col("Python_SQL_group") == 1).alias("python_sql"),
@@ -96,8 +95,8 @@ def language_combination_trend(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _plausible(s: Survey) -> DataFrame:
-    flags = s.salary_plausibility_flags.where(F.col("salary_group") == config.CORRECT_INFO)
-    return flags.join(_tiers(s), "country", "left")
+    flags = s.salary_flags_to_count.where(F.col("salary_group") == config.CORRECT_INFO)
+    return flags.join(checked_broadcast(_tiers(s)), "country", "left")
 
 
 def salary_midpoint_by_tier_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +126,10 @@ def approx_respondents_by_country(spark: SparkSession, tables_dir: str) -> DataF
 def language_share_by_income_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each tier's respondents using each programming language, per wave."""
     s = Survey(spark, tables_dir)
-    people = s.respondent_profile.select("id", "surveyed_in", "country").join(
-        _tiers(s).where(F.col("gdp_group").isNotNull()).select("country", "gdp_group"), "country", "inner")
+    tiers = checked_broadcast(_tiers(s).where(F.col("gdp_group").isNotNull()).select("country", "gdp_group"))
+    people = s.respondents(["country"], ("prog_lang",), numbered=False).join(tiers, "country", "inner")
     sizes = people.groupBy("surveyed_in", "gdp_group").agg(F.count(F.lit(1)).alias("tier_respondents"))
-    langs = (s.recoded_responses.where(F.col("question_index") == "prog_lang")
-             .select("id", "response").distinct())
-    used = langs.join(people.select("id", "surveyed_in", "gdp_group"), "id", "inner")
+    used = people.select("surveyed_in", "gdp_group", F.explode("prog_lang").alias("response"))
     counts = used.groupBy("surveyed_in", "gdp_group", "response").agg(F.count(F.lit(1)).alias("respondents"))
     out = counts.join(sizes, ["surveyed_in", "gdp_group"], "inner")
     return out.withColumn("share_pct", X.share_pct(F.col("respondents"), F.col("tier_respondents")))
@@ -148,7 +145,7 @@ def duration_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = with_row_key(export).select(F.lit(w).cast("int").alias("surveyed_in"), "response_uid",
                                            *ROW_KEY, value.alias("_d"))
         out = rows if out is None else out.unionByName(rows)
-    firsts = out.join(s.respondent_keys.select(*RESPONDENT, *ROW_KEY), [*RESPONDENT, *ROW_KEY], "inner")
+    firsts = out.join(shuffled(s.respondent_keys.select(*RESPONDENT, *ROW_KEY)), [*RESPONDENT, *ROW_KEY], "inner")
     seconds = F.when(X.answered(F.col("_d")), X.whole_number(F.col("_d")))
     per = firsts.select("surveyed_in", seconds.alias("seconds"))
     return per.groupBy("surveyed_in").agg(
@@ -159,7 +156,7 @@ def duration_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plausible and implausible salary answers per wave, implausible ones split by reason."""
-    f = Survey(spark, tables_dir).salary_plausibility_flags
+    f = Survey(spark, tables_dir).salary_flags_to_count
     wrong = F.col("salary_group") == config.WRONG_INFO
     no_salary = wrong & F.col("salary_mean").isNull()
     too_low = wrong & ~no_salary & F.coalesce(
@@ -172,9 +169,9 @@ def salary_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per salary quality class, how many respondents have each salary-check input filled."""
-    f = Survey(spark, tables_dir).salary_plausibility_flags
-    cols = ("id", "country", "coding_exp_years", "salary", "annual_salary", "salary_mean", "coding_exp_years_mean")
-    return f.groupBy("salary_group").agg(*[F.count(c).alias(c) for c in cols])
+    f = Survey(spark, tables_dir).salary_flags_to_count
+    cols = ("country", "coding_exp_years", "salary", "annual_salary", "salary_mean", "coding_exp_years_mean")
+    return f.groupBy("salary_group").agg(F.count(F.lit(1)).alias("id"), *[F.count(c).alias(c) for c in cols])
 
 
 def salary_plausibility_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,8 +204,8 @@ def wave_retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     s = Survey(spark, tables_dir)
     links = s.table("panel_links").select(F.col("wave").alias("surveyed_in"), "response_uid", "person_id")
-    linked = (links.join(s.respondent_ids.select(*RESPONDENT, "id"), list(RESPONDENT))
-              .join(s.single_choices(["country"]), ["id", "surveyed_in"]))
+    linked = (links.join(shuffled(s.respondent_ids.select(*RESPONDENT, "id")), list(RESPONDENT))
+              .join(shuffled(s.respondents(["country"])), ["id", "surveyed_in"]))
     waves = sorted(s.waves)
     people = linked.groupBy("person_id").agg(*[
         F.max(F.when(F.col("surveyed_in") == w, F.struct("id", "country"))).alias(f"in_{w}") for w in waves])
