@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from wavefold.plans import insights
+from wavefold.plans import curated, insights
 from wavefold.plans.survey import Survey
 
 
@@ -30,6 +32,16 @@ def test_no_export_is_broadcast(spark, small_dir, frame):
     assert not any("response_uid" in _columns(n) for n in scans)
 
 
+def test_answers_are_counted_before_respondents_are_shuffled(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = _sent(curated.respondent_answer_counts(spark, small_dir), "Exchange")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sent and not any(re.match(r"q\d", c) for n in sent for c in _columns(n))
+
+
 @pytest.mark.parametrize("query", [insights.student_counts_by_wave, insights.language_combination_trend, insights.title_by_activity,
                                    insights.language_share_by_income_tier, insights.salary_flag_counts, insights.salary_midpoint_by_tier_wave])
 def test_counts_shuffle_no_respondents(spark, small_dir, query):
