@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavefold.llm.text import stored
+from wavefold.operators.joins import shuffled
 
 #: Pivots, and the vectors (picked by a hash of the id) among which they are chosen.
 PIVOTS, PIVOT_SAMPLE = 64, 4096
-#: Vectors in a ring and queries in a block, at most.
-RING, BLOCK = 1024, 1024
+#: Tasks among which the pivots are dealt when vectors are scored.
+PARTS = 4 * PIVOTS
+#: Vectors in a ring and queries in a block, at most. A ring is scored against whole blocks: the larger
+#: these are, the less often the same vectors are sent to a task.
+RING, BLOCK = 2048, 4096
 
 _KEYED = "vec_id long, vector binary, cell int, away double"
 _RINGS = "cell int, near double, far double, longest double, ids binary, vectors binary"
@@ -54,23 +58,23 @@ def _padded(rows: list, width: int) -> np.ndarray:
     return out
 
 
-def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _keyed(vectors: DataFrame, pivots: np.ndarray, stored_as: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             x = _padded(batch.column("v").to_pylist(), pivots.shape[1])
             away = _distances(x, pivots)
             cell = away.argmin(axis=1)
             yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id"), "vector": pa.array([r.tobytes() for r in x.astype(np.int64)], pa.binary()),
+                "vec_id": batch.column("vec_id"), "vector": pa.array([r.tobytes() for r in x.astype(stored_as)], pa.binary()),
                 "cell": cell.astype(np.int32), "away": away[np.arange(len(x)), cell]})
     return vectors.mapInArrow(run, _KEYED)
 
 
-def _matrix(data: bytes, width: int, kind: type = float) -> np.ndarray:
-    return np.frombuffer(data, np.int64).reshape(-1, width).astype(kind)
+def _matrix(data: bytes, width: int, stored_as: str, kind: type = float) -> np.ndarray:
+    return np.frombuffer(data, stored_as).reshape(-1, width).astype(kind)
 
 
-def _rings(width: int):
+def _rings(width: int, stored_as: str):
     def run(batches):
         for batch in batches:
             cell, away, ids = (batch.column(c).to_numpy() for c in ("cell", "away", "vec_id"))
@@ -81,7 +85,7 @@ def _rings(width: int):
                     b = min(a + RING, end)
                     data = b"".join(vectors[a:b])
                     yield pa.RecordBatch.from_pylist([{
-                        "cell": int(of), "near": away[a], "far": away[b - 1], "longest": np.linalg.norm(_matrix(data, width), axis=1).max(),
+                        "cell": int(of), "near": away[a], "far": away[b - 1], "longest": np.linalg.norm(_matrix(data, width, stored_as), axis=1).max(),
                         "ids": ids[a:b].tobytes(), "vectors": data}], _schema(_RINGS))
     return run
 
@@ -98,14 +102,14 @@ def _best_possible(length, away, near, far, longest):
     return np.minimum((length ** 2 + longest ** 2 - gap ** 2) / 2, length * longest) + 1 + 1e-7 * length * longest
 
 
-def _blocks(pivots: np.ndarray, cells: list):
+def _blocks(pivots: np.ndarray, cells: list, stored_as: str):
     """Queries in blocks, each with the cells that hold a ring it may have to open."""
     def run(batches):
         for batch in batches:
             for a in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(a, BLOCK)
                 data = b"".join(part.column("vector").to_pylist())
-                x, floor = _matrix(data, pivots.shape[1]), part.column("floor").to_numpy()
+                x, floor = _matrix(data, pivots.shape[1], stored_as), part.column("floor").to_numpy()
                 away, length = _distances(x, pivots), np.linalg.norm(x, axis=1)
                 own = part.column("cell").to_numpy()
                 if np.isnan(floor).all():
@@ -119,12 +123,12 @@ def _blocks(pivots: np.ndarray, cells: list):
     return run
 
 
-def _scores(k: int, width: int):
+def _scores(k: int, width: int, stored_as: str):
     def run(batches):
         for batch in batches:
             for r in batch.to_pylist():
                 queries, ids = np.frombuffer(r["q_ids"], np.int64), np.frombuffer(r["ids"], np.int64)
-                x, floor = _matrix(r["q_vectors"], width), np.frombuffer(r["floors"])
+                x, floor = _matrix(r["q_vectors"], width, stored_as), np.frombuffer(r["floors"])
                 away = np.frombuffer(r["away"]).reshape(len(x), -1)[:, r["cell"]]
                 length = np.linalg.norm(x, axis=1)
                 if np.isnan(floor).all():  # the first search: each query on its own ring
@@ -136,12 +140,17 @@ def _scores(k: int, width: int):
                 opened = np.flatnonzero(opened)
                 if not len(opened):
                     continue
-                # Floats are exact, and fast, up to 2 ** 53; whole numbers beyond.
-                kind, least = (float, -np.inf) if length.max() * r["longest"] < 1 << 52 else (np.int64, np.iinfo(np.int64).min)
-                score = _matrix(r["q_vectors"], width, kind)[opened] @ _matrix(r["vectors"], width, kind).T
-                score[queries[opened][:, None] == ids] = least
-                last = np.partition(score, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-                row, column = np.nonzero((score >= np.maximum(last, floor[opened])[:, None]) & (score > least))
+                # Floats are exact, and fast, up to 2 ** 24 and 2 ** 53; whole numbers beyond.
+                largest = length.max() * r["longest"]
+                kind = np.float32 if largest < 1 << 23 else float if largest < 1 << 52 else np.int64
+                least = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
+                score = _matrix(r["q_vectors"], width, stored_as, kind)[opened] @ _matrix(r["vectors"], width, stored_as, kind).T
+                here = np.flatnonzero(np.isin(queries[opened], ids))
+                score[here] = np.where(queries[opened][here][:, None] == ids, least, score[here])
+                found = score >= floor[opened][:, None].astype(float if kind is np.int64 else kind)
+                if np.count_nonzero(found) > k * len(opened):  # too many to sort: a ring's k best and their equals will do
+                    found &= score >= np.partition(score, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
+                row, column = np.nonzero(found & (score > least))
                 order = np.lexsort((-ids[column], score[row, column], -row))[::-1]
                 row, column = row[order], column[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -161,21 +170,25 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     than k others gets them all. Ids are taken to be unique."""
     rows, asked = (usable(x, id_col, vector_col, scale) for x in (vectors, queries))
     sample = [r.v for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()]
-    width = max(1, rows.unionAll(asked).agg(F.max(F.size("v"))).first()[0] or 1)
+    width, largest = rows.unionAll(asked).agg(F.max(F.size("v")), F.max(F.expr("array_max(transform(v, x -> abs(x)))"))).first()
+    width = max(1, width or 1)
+    stored_as = "int16" if (largest or 0) < 1 << 15 else "int64"
     pivots = _pivots(_padded(sample or [[0]], width))
-    rings = stored(_keyed(rows, pivots).repartitionByRange("cell", "away", "vec_id").sortWithinPartitions("cell", "away", "vec_id")
-                   .mapInArrow(_rings(width), _RINGS))
+    rings = stored(_keyed(rows, pivots, stored_as).repartitionByRange("cell", "away", "vec_id").sortWithinPartitions("cell", "away", "vec_id")
+                   .mapInArrow(_rings(width, stored_as), _RINGS))
     cells = [tuple(r) for r in rings.groupBy("cell").agg(F.min("near"), F.max("far"), F.max("longest")).collect()]  # one per pivot
-    asked = stored(_keyed(asked, pivots))
+    asked = stored(_keyed(asked, pivots, stored_as))
 
     def search(floors: DataFrame | None) -> DataFrame:
         """Best k of each ring that may beat a query's floor; without floors, of its own ring."""
         ready = (asked.withColumn("floor", F.lit(float("nan"))) if floors is None else
                  asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))))
         blocks = (ready.repartitionByRange("cell", "away", "vec_id").sortWithinPartitions("cell", "away")
-                  .mapInArrow(_blocks(pivots, cells), _BLOCKS).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"}))
-        return (blocks.withColumn("cell", F.explode("cells")).drop("cells").join(rings, "cell")
-                .mapInArrow(_scores(k, width), "query_id long, vec_id long, score long"))
+                  .mapInArrow(_blocks(pivots, cells, stored_as), _BLOCKS).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"}))
+        # A number of parts of our own, since few bytes mean much work here and would be put into a task or two.
+        blocks = blocks.withColumn("cell", F.explode("cells")).drop("cells").repartition(PARTS, "cell")
+        return (blocks.join(shuffled(rings.repartition(PARTS, "cell")), "cell")
+                .mapInArrow(_scores(k, width, stored_as), "query_id long, vec_id long, score long"))
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
