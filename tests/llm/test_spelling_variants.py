@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from wavefold.llm.spelling_variants import spelling_variants
+from wavefold.llm.spelling_variants import near_words, spelling_variants
 
 
 def near(a: str, b: str) -> bool:
@@ -58,3 +58,10 @@ def test_equals_all_pairs(spark, texts, letters, least, ratio):
 
 def test_no_documents_no_rows(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_lists_of_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("better", 7)], "word string, n long")
+    near = near_words(words, 6)
+    assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.near) for r in near.collect()} == {("letter", "better"), ("better", "letter")}

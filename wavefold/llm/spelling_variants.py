@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.llm.text import as_bytes, mixed, slices, stored, texts_of
+from wavefold.operators.joins import shuffled
 
 _RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Parts that the members of a word are dealt into; two of them are left out at a time.
@@ -76,7 +77,7 @@ def near_words(words: DataFrame, min_letters: int) -> DataFrame:
     """(`word`, `n`, `near`, `near_n`) for all near pairs of distinct words of at least `min_letters`, both ways."""
     listed = words.select("word", "n").mapInArrow(_signatures(min_letters // 2), "signature long, word string, n long")
     other = listed.toDF("signature", "near", "near_n")
-    pairs = listed.join(other, "signature").where("word < near AND levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n").distinct()
+    pairs = listed.join(shuffled(other), "signature").where("word < near AND levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n").distinct()
     return pairs.selectExpr("stack(2, word, n, near, near_n, near, near_n, word, n) AS (word, n, near, near_n)")
 
 
