@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wavefold.plans import curated, insights
+from wavefold.plans import curated, insights, reports
 from wavefold.plans.survey import Survey
 
 
@@ -46,3 +46,10 @@ def test_answers_are_counted_before_respondents_are_shuffled(spark, small_dir):
                                    insights.language_share_by_income_tier, insights.salary_flag_counts, insights.salary_midpoint_by_tier_wave])
 def test_counts_shuffle_no_respondents(spark, small_dir, query):
     assert not any({"response_uid", "id"} & _columns(n) for n in _sent(query(spark, small_dir), "Exchange"))
+
+
+@pytest.mark.parametrize("query", [reports.category_breakdown_query])
+def test_answers_are_counted_where_they_lie(spark, small_dir, query, monkeypatch):
+    """By id, every answer would be shuffled."""
+    monkeypatch.setattr(Survey, "answers_to", None)
+    assert not query(spark, small_dir).isEmpty()
