@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wavefold import config
 from wavefold.plans import curated, insights, reports
 from wavefold.plans.survey import Survey
 
@@ -53,3 +54,8 @@ def test_answers_are_counted_where_they_lie(spark, small_dir, query, monkeypatch
     """By id, every answer would be shuffled."""
     monkeypatch.setattr(Survey, "answers_to", None)
     assert not query(spark, small_dir).isEmpty()
+
+
+def test_only_the_segments_answers_are_shuffled(spark, small_dir):
+    sent = [n for n in _sent(curated.country_segment_responses(spark, small_dir), "Exchange") if "cells" in _columns(n)]
+    assert sent and all(config.DEFAULT_SEGMENT_COUNTRY in n.toString() for n in sent)
