@@ -49,7 +49,9 @@ def test_counts_shuffle_no_respondents(spark, small_dir, query):
     assert not any({"response_uid", "id"} & _columns(n) for n in _sent(query(spark, small_dir), "Exchange"))
 
 
-@pytest.mark.parametrize("query", [reports.category_breakdown_query, reports.country_reports, comparisons.common_toolboxes, comparisons.composition_adjusted_trends, comparisons.significant_changes, comparisons.skill_pay_premium])
+@pytest.mark.parametrize("query", [
+    reports.category_breakdown_query, reports.cohort_reports, reports.country_reports, comparisons.common_toolboxes,
+    comparisons.composition_adjusted_trends, comparisons.significant_changes, comparisons.skill_pay_premium])
 def test_answers_are_counted_where_they_lie(spark, small_dir, query, monkeypatch):
     """By id, every answer would be shuffled."""
     monkeypatch.setattr(Survey, "answers_to", None)
